@@ -117,12 +117,6 @@ def next_page(archive: DataFrame, bookmarks: DataFrame, direction: str = "newest
     )
 
 
-def next_fetch_page(sites: DataFrame, raw: DataFrame, cut: int, direction: str = "newest", now=None, size: int = 100) -> DataFrame:
-    archive = latest_social(raw)
-    marks = search_bookmarks(sites, raw.where(F.col("batch_id") < cut), "newest", now)
-    return next_page(archive, marks, direction, size)
-
-
 def companies_under_cap(sites: DataFrame, raw: DataFrame, n_stop: int = 1000) -> DataFrame:
     """Seed companies whose stored history holds at most ``n_stop`` items."""
     companies = seed_companies(sites).select("company")
@@ -156,16 +150,16 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_stats(raw: DataFrame, batch: int) -> DataFrame:
-    """Per company: rows fetched in ``batch``, items new to the history, and the total after merging."""
-    seen = (
-        raw.where(F.col("batch_id") <= batch)
-        .groupBy("company", "item_id")
-        .agg(
-            F.count_if(F.col("batch_id") == batch).alias("f"),
-            F.max((F.col("batch_id") < batch).cast("int")).alias("stored"),
-        )
+def ingest_stats(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per company: rows fetched in a batch, items new to the stored history, and the total after merging.
+
+    Both sides are tagged and grouped once by (company, item_id), so the
+    merge statistics cost one shuffle whatever the size of the history.
+    """
+    tagged = stored.select("company", "item_id", F.lit(0).alias("f"), F.lit(1).alias("s")).unionByName(
+        batch.select("company", "item_id", F.lit(1).alias("f"), F.lit(0).alias("s"))
     )
+    seen = tagged.groupBy("company", "item_id").agg(F.sum("f").alias("f"), F.max("s").alias("stored"))
     return seen.groupBy("company").agg(
         F.sum("f").cast("bigint").alias("fetched"),
         F.count_if((F.col("f") > 0) & (F.col("stored") == 0)).alias("new"),

@@ -78,10 +78,6 @@ def site_contacts(spark, base):
     return C.site_contacts(web(spark, base))
 
 
-def split_address_phone(spark, base):
-    return C.split_address_phone_lines(table(spark, base, "doc_spans"))
-
-
 def review_page_plan(spark: SparkSession, base: str, n_pages: int = PLAN_PAGES, template: str = REVIEW_PAGE_URL) -> DataFrame:
     """Work list of review-site page URLs, pages 1..n for each seed domain."""
     sites = table(spark, base, "sites")
