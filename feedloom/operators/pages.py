@@ -145,7 +145,7 @@ def first_level_links(web_pages: DataFrame) -> DataFrame:
     )
     return (
         parts.where((F.col("host") == F.col("page_host")) & (F.col("host") != "") & (F.size("segs") == 1))
-        .select("page_id", "website", F.concat(F.col("scheme"), F.lit("://"), F.col("host"), F.lit("/"), F.col("segs")[0]).alias("link"))
+        .select("page_id", "website", F.concat(F.col("scheme"), F.lit("://"), F.col("host"), F.lit("/"), F.get("segs", 0)).alias("link"))
         .distinct()
     )
 

@@ -122,7 +122,7 @@ CSV_OPTIONS = {
 def write_feedback_csv(feedback: DataFrame, path: str) -> None:
     """CSV per entity folder; nested columns as JSON; only entities present are replaced."""
     flat = feedback.select(
-        *[F.to_json(c).alias(c.name) if isinstance(c.dataType, (Ty.MapType, Ty.ArrayType, Ty.StructType)) else F.col(c.name) for c in feedback.schema.fields]
+        *[F.to_json(c.name).alias(c.name) if isinstance(c.dataType, (Ty.MapType, Ty.ArrayType, Ty.StructType)) else F.col(c.name) for c in feedback.schema.fields]
     )
     (
         flat.write.mode("overwrite")
