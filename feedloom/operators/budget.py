@@ -227,7 +227,7 @@ def usage_running_totals(calls: DataFrame, models: DataFrame) -> DataFrame:
 
 def minute_usage(calls: DataFrame) -> DataFrame:
     """Requests and tokens per model and clock minute."""
-    tokens = F.coalesce(used_tokens(), F.col("est_tokens"))
+    tokens = F.when(F.col("status") == "ok", F.col("prompt_tokens") + F.col("completion_tokens")).otherwise(F.col("est_tokens"))
     return calls.groupBy("model", F.window("created_at", "1 minute").alias("w")).agg(
         F.count("*").alias("requests"), F.sum(tokens).cast("bigint").alias("tokens")
     ).select("model", F.col("w.start").alias("minute"), "requests", "tokens")
