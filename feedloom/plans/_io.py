@@ -2,24 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.session import work_path
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def layout_for_write(df: DataFrame, partition_by: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows so a partitioned write makes few files and no straggler task.
+
+    Range partitioning on the partition columns, then ``spread_by``, puts
+    each folder's rows in one task or a few neighbouring ones: a small key
+    shares a task with its neighbours, and a hot key (a third of all rows)
+    is cut into several tasks by the spreading column instead of landing
+    in one. Without it every task writes a file into every folder it holds.
+    """
+    keys = list(partition_by) + [c for c in spread_by if c not in partition_by]
+    return df.repartitionByRange(*keys)
+
+
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] | None = None,
+    mode: str = "overwrite",
+    spread_by: Sequence[str] = (),
+) -> None:
+    if partition_by:
+        df = layout_for_write(df, partition_by, spread_by)
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def persist(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def persist(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    partition_by: Sequence[str] | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Write ``df`` to a new folder for this run and return the table read back.
 
     Reading back cuts the lineage, so later steps and retries never recompute
     (or re-pay for) what was written.
     """
     path = work_path(spark, name)
-    write_parquet(df, path, partition_by)
+    write_parquet(df, path, partition_by, spread_by=spread_by)
     return spark.read.parquet(path)

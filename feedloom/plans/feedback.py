@@ -12,7 +12,7 @@ from feedloom.operators import text as X
 from feedloom.operators.budget import model_spec
 from feedloom.operators.entities import seed_companies
 from feedloom.operators.social import latest_social
-from feedloom.plans._io import persist
+from feedloom.plans._io import layout_for_write, persist
 from feedloom.session import work_path
 from feedloom.tables import table
 
@@ -106,7 +106,7 @@ FEEDBACK_COLUMNS = ["entity", "source", "item_id", "created_at", "star_rating",
 
 def feedback_table_job(spark: SparkSession, base: str) -> DataFrame:
     fb = feedback_table(table(spark, base, "app_reviews"), table(spark, base, "venue_reviews"), table(spark, base, "social_raw"))
-    return persist(spark, fb, "feedback", ["entity"]).select(*FEEDBACK_COLUMNS)
+    return persist(spark, fb, "feedback", ["entity"], ["source", "item_id"]).select(*FEEDBACK_COLUMNS)
 
 
 CSV_OPTIONS = {
@@ -125,7 +125,8 @@ def write_feedback_csv(feedback: DataFrame, path: str) -> None:
         *[F.to_json(c.name).alias(c.name) if isinstance(c.dataType, (Ty.MapType, Ty.ArrayType, Ty.StructType)) else F.col(c.name) for c in feedback.schema.fields]
     )
     (
-        flat.write.mode("overwrite")
+        layout_for_write(flat, ["entity"], ["source", "item_id"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
         .partitionBy("entity")

@@ -147,7 +147,7 @@ def collect_reviews(spark: SparkSession, review_pages: DataFrame, stored: DataFr
     if stored is not None:
         fresh = fresh.join(stored.select("domain", "review_id"), ["domain", "review_id"], "left_anti")
         fresh = stored.select(*REVIEW_COLUMNS).unionByName(fresh.select(*REVIEW_COLUMNS))
-    return persist(spark, fresh.select(*REVIEW_COLUMNS), "site_reviews", ["domain"]).select(*REVIEW_COLUMNS)
+    return persist(spark, fresh.select(*REVIEW_COLUMNS), "site_reviews", ["domain"], ["review_id"]).select(*REVIEW_COLUMNS)
 
 
 def review_collect_job(spark: SparkSession, base: str) -> DataFrame:
