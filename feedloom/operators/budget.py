@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from feedloom.functions import text as T
+from feedloom.operators.numbering import keyed_running
 
 COST = Ty.DecimalType(18, 8)
 
@@ -77,9 +78,8 @@ def distinct_reviews(app_reviews: DataFrame) -> DataFrame:
 
 def batches_over_budget(app_reviews: DataFrame, models: DataFrame, model: str, prompt_tokens: int, batch_size: int) -> DataFrame:
     lim = model_spec(models, model)["limit"]
-    w = Window.partitionBy("company").orderBy("at", "review_id")
-    rows = distinct_reviews(app_reviews).withColumn(
-        "batch", ((F.row_number().over(w) - 1) / F.lit(batch_size)).cast("int")
+    rows = keyed_running(distinct_reviews(app_reviews), ["company"], ["at", "review_id"]).withColumn(
+        "batch", ((F.col("pos") - 1) / F.lit(batch_size)).cast("int")
     )
     per = rows.groupBy("company", "batch").agg(
         F.count("*").cast("int").alias("n_rows"),
@@ -118,49 +118,67 @@ def greedy_batches(tokens, budget: int, overhead: int):
     return out
 
 
-def pack_by_budget(
-    app_reviews: DataFrame,
-    models: DataFrame,
-    model: str,
+def assign_batches(
+    df: DataFrame,
+    key: list[str],
+    order: list[str],
+    budget: int,
     overhead: int = 7,
     max_rounds: int = 100,
 ) -> DataFrame:
-    """Greedy batches per company staying strictly under ``max_tokens - max_output``.
-
-    Only (position, tokens) pairs reach Python, one company per group, and
-    batch numbers join back by position. An oversize text gets
-    status 'oversize', texts past ``max_rounds`` batches 'beyond_cap'.
+    """Greedy in-order batch of every row per key, from its ``tokens`` column.
+
+    Adds ``pos`` (1-based position in ``order``) and ``raw_batch``: the batch
+    number, -1 for a text that can never fit, ``max_rounds`` for a text past
+    the cap. Positions and running sums are computed without putting a key in
+    one task. The greedy fold itself is sequential per key, but every batch
+    holds fewer than ``budget`` tokens, so a text whose preceding fitting
+    tokens reach ``max_rounds * budget`` is past the cap for certain: only
+    the texts before that point reach the fold, which bounds each fold by
+    the parameters instead of the data. Only (key, pos, tokens) reach Python.
     """
-    budget = model_spec(models, model)["max_input"]
-    w = Window.partitionBy("company").orderBy("at", "review_id")
-    rows = distinct_reviews(app_reviews).select(
-        "company", "review_id", T.token_count("content").alias("tokens"), F.row_number().over(w).cast("int").alias("pos")
-    )
-    # Every batch holds fewer than ``budget`` tokens, so a text whose preceding
-    # (non-oversize) tokens already reach max_rounds * budget is beyond the cap
-    # for certain. Only the texts before that point are folded, which bounds
-    # the per-company array by the parameters instead of the data.
     fits = F.when(F.col("tokens") + overhead < budget, F.col("tokens")).otherwise(0)
-    run = Window.partitionBy("company").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("before", F.coalesce(F.sum(fits).over(run), F.lit(0)))
-    reachable = F.col("before") < F.lit(max_rounds * budget)
+    rows = (
+        keyed_running(df, key, order, {"_upto": fits})
+        .withColumn("pos", F.col("pos").cast("int"))
+        .withColumn("_before", F.col("_upto") - fits)
+    )
+    schema = ", ".join(f"{k} string" for k in key) + ", pos int, raw_batch int"
+
     def pack_group(pdf):
         pdf = pdf.sort_values("pos")
         pdf["raw_batch"] = greedy_batches(pdf["tokens"].to_numpy(), budget, overhead)
-        return pdf[["company", "pos", "raw_batch"]]
+        return pdf[[*key, "pos", "raw_batch"]]
 
     packed = (
-        rows.where(reachable)
-        .select("company", "pos", "tokens")
-        .groupBy("company")
-        .applyInPandas(pack_group, "company string, pos int, raw_batch int")
+        rows.where(F.col("_before") < F.lit(max_rounds * budget))
+        .select(*key, "pos", "tokens")
+        .groupBy(*key)
+        .applyInPandas(pack_group, schema)
     )
-    out = rows.join(packed, ["company", "pos"], "left").withColumn(
-        "raw_batch",
-        F.coalesce(
-            "raw_batch", F.when(F.col("tokens") + overhead >= budget, F.lit(-1)).otherwise(F.lit(max_rounds))
-        ),
+    past = F.when(F.col("tokens") + overhead >= budget, F.lit(-1)).otherwise(F.lit(max_rounds))
+    return (
+        rows.join(packed, [*key, "pos"], "left")
+        .withColumn("raw_batch", F.coalesce("raw_batch", past))
+        .drop("_upto", "_before")
     )
+
+
+def pack_by_budget(
+    app_reviews: DataFrame,
+    models: DataFrame,
+    model: str,
+    overhead: int = 7,
+    max_rounds: int = 100,
+) -> DataFrame:
+    """Greedy batches per company staying strictly under ``max_tokens - max_output``.
+
+    An oversize text gets status 'oversize', texts past ``max_rounds``
+    batches 'beyond_cap'.
+    """
+    budget = model_spec(models, model)["max_input"]
+    texts = distinct_reviews(app_reviews).select("company", "review_id", "at", T.token_count("content").alias("tokens"))
+    out = assign_batches(texts, ["company"], ["at", "review_id"], budget, overhead, max_rounds)
     status = (
         F.when(F.col("raw_batch") < 0, F.lit("oversize"))
         .when(F.col("raw_batch") >= max_rounds, F.lit("beyond_cap"))
@@ -215,13 +233,14 @@ def usage_rollup(calls: DataFrame, models: DataFrame) -> DataFrame:
 
 def usage_running_totals(calls: DataFrame, models: DataFrame) -> DataFrame:
     c = with_cost(calls, models)
-    w = Window.partitionBy("model").orderBy("created_at", "call_id").rowsBetween(Window.unboundedPreceding, 0)
-    return c.select(
+    narrow = c.select("call_id", "model", "created_at", used_tokens().alias("t"), "cost")
+    run = keyed_running(narrow, ["model"], ["created_at", "call_id"], {"tok": F.col("t"), "usd": F.col("cost")}, "run_requests")
+    return run.select(
         "call_id",
         "model",
-        F.count("*").over(w).alias("run_requests"),
-        F.coalesce(F.sum(used_tokens()).over(w), F.lit(0)).cast("bigint").alias("run_tokens"),
-        F.coalesce(F.sum("cost").over(w), F.lit(0)).cast(COST).alias("run_cost"),
+        "run_requests",
+        F.coalesce("tok", F.lit(0)).cast("bigint").alias("run_tokens"),
+        F.coalesce("usd", F.lit(0)).cast(COST).alias("run_cost"),
     )
 
 

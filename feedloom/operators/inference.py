@@ -301,23 +301,8 @@ def keywords_from_summaries(summaries: DataFrame, model: ModelFn, template: str
 
 def pack_texts(df: DataFrame, budget: int, overhead: int = 7, max_rounds: int = 100) -> DataFrame:
     """Greedy token packing of (company, item_id, created_at, text) rows in time order."""
-    from feedloom.operators.budget import greedy_batches
-
-    w = Window.partitionBy("company").orderBy("created_at", "item_id")
-    rows = df.withColumn("tokens", token_count("text")).withColumn("pos", F.row_number().over(w).cast("int"))
-    fits = F.when(F.col("tokens") + overhead < budget, F.col("tokens")).otherwise(0)
-    run = Window.partitionBy("company").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("before", F.coalesce(F.sum(fits).over(run), F.lit(0)))
-
-    def pack_group(pdf):
-        pdf = pdf.sort_values("pos")
-        pdf["batch"] = greedy_batches(pdf["tokens"].to_numpy(), budget, overhead)
-        return pdf[["company", "pos", "batch"]]
-
-    packed = (
-        rows.where(F.col("before") < max_rounds * budget)
-        .select("company", "pos", "tokens")
-        .groupBy("company")
-        .applyInPandas(pack_group, "company string, pos int, batch int")
-    )
-    return rows.join(packed, ["company", "pos"]).where((F.col("batch") >= 0) & (F.col("batch") < max_rounds))
+    from feedloom.operators.budget import assign_batches
+
+    rows = df.withColumn("tokens", token_count("text"))
+    packed = assign_batches(rows, ["company"], ["created_at", "item_id"], budget, overhead, max_rounds)
+    return packed.withColumnRenamed("raw_batch", "batch").where((F.col("batch") >= 0) & (F.col("batch") < max_rounds))

@@ -1,29 +1,72 @@
-"""Row numbers over a whole table without gathering it into one task."""
+"""Row numbers and running sums over large groups without gathering a group into one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, order_cols, out: str = "rn", partitions: int | None = None) -> DataFrame:
-    """1-based position of each row in ``order_cols`` order (ties broken arbitrarily).
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    spark = df.sparkSession
+    if partitions:
+        return partitions
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
 
-    The table is range-partitioned on the order column; each partition is
-    numbered locally and shifted by the row counts of the partitions before
-    it. Only the per-partition counts (one row per partition) are gathered.
+def keyed_running(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column] | None = None,
+    position: str | None = "pos",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Position and inclusive running sums of ``values`` per ``key`` in ``order``.
+
+    A window partitioned by ``key`` alone puts each key in one task, so a
+    key holding a third of the table would be sorted by one core. Here the
+    rows are range-partitioned on (key, order): a hot key spans many
+    partitions. Each partition computes its local running values, the
+    per-partition totals (one row per partition and key) give each
+    partition's offsets, and the two are added. ``order`` must make the
+    order total, or ties are broken arbitrarily.
     """
-    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id())
-    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", "_off")
-    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*cols))
-    return (
-        ranged.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_pid")
-        .withColumn(out, (F.col("_off") + F.col("_local")).cast("bigint"))
-        .drop("_pid", "_off", "_local")
+    key, order = list(key), list(order)
+    values = dict(values or {})
+    n = _partitions(df, partitions)
+    tagged = df
+    for name, expr in values.items():
+        tagged = tagged.withColumn(f"_v_{name}", expr)
+    ranged = tagged.repartitionByRange(n, *key, *order).withColumn("_pid", F.spark_partition_id())
+    local_w = Window.partitionBy("_pid", *key).orderBy(*order)
+    local_run = local_w.rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_lrn", F.row_number().over(local_w))
+    for name in values:
+        local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(local_run))
+    totals = ranged.groupBy("_pid", *key).agg(
+        F.count("*").alias("_t_n"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values]
     )
+    before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid",
+        *key,
+        F.coalesce(F.sum("_t_n").over(before), F.lit(0)).alias("_o_n"),
+        *[F.sum(f"_t_{name}").over(before).alias(f"_o_{name}") for name in values],
+    )
+    out = local.join(offsets, ["_pid", *key])
+    if position:
+        out = out.withColumn(position, (F.col("_o_n") + F.col("_lrn")).cast("bigint"))
+    for name in values:
+        # Sums skip NULLs like a window sum: NULL until a non-NULL value is seen.
+        lo, lr = F.col(f"_o_{name}"), F.col(f"_l_{name}")
+        out = out.withColumn(name, F.when(lo.isNull(), lr).when(lr.isNull(), lo).otherwise(lo + lr))
+    helper = ["_pid", "_lrn", "_o_n"] + [f"_{p}_{name}" for name in values for p in ("v", "l", "o")]
+    return out.drop(*helper)
+
+
+def global_row_number(df: DataFrame, order_cols, out: str = "rn", partitions: int | None = None) -> DataFrame:
+    """1-based position of each row in ``order_cols`` order over the whole table."""
+    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    return keyed_running(df.withColumn("_all", F.lit(0)), ["_all"], cols, None, out, partitions).drop("_all")
