@@ -211,14 +211,25 @@ def batch_prompts(packed: DataFrame, template: str = SUMMARY_PROMPT) -> DataFram
     )
 
 
+def summarize_batches(packed: DataFrame, model: ModelFn) -> DataFrame:
+    """One model call per packed batch of a company, all batches in parallel."""
+    return call_model(batch_prompts(packed), "prompt", model)
+
+
 def summarize_with_aspects(packed: DataFrame, model: ModelFn) -> DataFrame:
-    """One summary with aspects per company.
+    """One summary with aspects per company: batch answers merged (see :func:`merge_batch_summaries`)."""
+    return merge_batch_summaries(summarize_batches(packed, model), model)
+
+
+def merge_batch_summaries(calls: DataFrame, model: ModelFn) -> DataFrame:
+    """Merge the batch answers per company.
 
-    Each packed batch is summarised independently (in parallel); the batch
-    answers are then merged per company: the aspect lists are united and the
-    summaries of several batches are summarised once more.
+    The aspect lists are united; the summaries of a company with several
+    batches are summarised once more, a company with one batch keeps its
+    answer. Every batch is paid for once and all answers are used. Callers
+    that pay for calls write ``calls`` first, so a recomputed partition
+    never calls the model again.
     """
-    calls = call_model(batch_prompts(packed), "prompt", model)
     parsed = parse_summary_output(calls, "output").where(F.col("status") == "ok")
     merged = parsed.groupBy("company").agg(
         F.array_sort(F.collect_list(F.struct("batch", "summary"))).alias("s"),
@@ -242,22 +253,37 @@ def summarize_with_aspects(packed: DataFrame, model: ModelFn) -> DataFrame:
 
 
 def strip_fence(c) -> F.Column:
-    t = F.trim(c)
-    return F.regexp_replace(F.regexp_replace(t, r"^```(?:json)?\s*", ""), r"\s*```$", "")
+    """Text trimmed of white space, without a surrounding ``` fence (optionally tagged json)."""
+    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    fence = r"(?s)^```(?:json)?(.*)```$"
+    return F.when(t.rlike(fence), F.regexp_extract(t, fence, 1)).otherwise(t)
+
+
+def json_strings(v, path: str) -> F.Column:
+    """String elements of the JSON array at ``path`` of a variant; [] when absent or not an array."""
+    items = F.try_variant_get(v, path, "array<variant>")
+    strings = F.filter(items, lambda x: F.schema_of_variant(x) == "STRING")
+    return F.coalesce(F.transform(strings, lambda x: F.variant_get(x, "$", "string")), F.array().cast("array<string>"))
 
 
 def parse_summary_output(df: DataFrame, col: str) -> DataFrame:
-    """Parse a JSON summary answer: summary text and three aspect lists ([] when missing)."""
-    m = F.from_json(strip_fence(F.col(col)), "map<string,string>")
-    arr = lambda k: F.coalesce(F.from_json(m[k], "array<string>"), F.array().cast("array<string>"))
-    ok = m.isNotNull() & m["summary"].isNotNull()
+    """Parse a JSON summary answer: a JSON object with a string ``summary`` and three aspect lists.
+
+    The answer is read as a VARIANT, so JSON types are checked exactly: a
+    non-string summary, or an answer that is not an object, is not parsed;
+    only string elements of the aspect lists are kept.
+    """
+    v = F.try_parse_json(strip_fence(F.col(col)))
+    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    has_summary = F.schema_of_variant(F.try_variant_get(v, "$.summary", "variant")) == "STRING"
+    ok = F.coalesce(is_object & has_summary, F.lit(False))
     return df.select(
         "*",
         ok.alias("parsed"),
-        F.when(ok, m["summary"]).alias("summary"),
-        F.when(ok, F.array_compact(arr("positive_aspects"))).alias("positive"),
-        F.when(ok, F.array_compact(arr("negative_aspects"))).alias("negative"),
-        F.when(ok, F.array_compact(arr("neutral_aspects"))).alias("neutral"),
+        F.when(ok, F.try_variant_get(v, "$.summary", "string")).alias("summary"),
+        F.when(ok, json_strings(v, "$.positive_aspects")).alias("positive"),
+        F.when(ok, json_strings(v, "$.negative_aspects")).alias("negative"),
+        F.when(ok, json_strings(v, "$.neutral_aspects")).alias("neutral"),
     )
 
 

@@ -97,8 +97,15 @@ def feedback_table(app_reviews: DataFrame, venue_reviews: DataFrame, social_raw:
         "entity", "source", F.col("review_key").cast("string").alias("item_id"), "created_at", "star_rating", "content", "metadata"
     )
     social = R.social_feedback(social_raw).withColumn("metadata", F.create_map().cast("map<string,string>"))
-    out = apps.unionByName(venues).unionByName(social.select(*apps.columns))
-    return out.where(has_text("content"))
+    out = apps.unionByName(venues).unionByName(social.select(*apps.columns)).where(has_text("content"))
+    # One row per source item. Landed copies of an item that differ (a newer
+    # thumbs-up count, or a reused id) collapse to the earliest copy, then the
+    # smallest content, as in the insert-only merge. A grouped min_by
+    # aggregates partially before the shuffle.
+    key = ["entity", "source", "item_id"]
+    rest = [c for c in out.columns if c not in key]
+    order = F.struct("created_at", "content", "star_rating", F.to_json("metadata"))
+    return out.groupBy(*key).agg(F.min_by(F.struct(*rest), order).alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
 FEEDBACK_COLUMNS = ["entity", "source", "item_id", "created_at", "star_rating", "content"]

@@ -131,8 +131,8 @@ def summarize_feedback(spark: SparkSession, social_raw: DataFrame, app_reviews:
         "company", F.col("review_id").alias("item_id"), F.col("at").alias("created_at"), F.col("content").alias("text")
     ).where(has_text("text"))
     packed = I.pack_texts(social.unionByName(reviews), budget)
-    summaries = I.summarize_with_aspects(packed, model)
-    return persist(spark, summaries, "summaries")
+    batch_calls = persist(spark, I.summarize_batches(packed, model), "summary_batch_calls")
+    return persist(spark, I.merge_batch_summaries(batch_calls, model), "summaries")
 
 
 def summarize_feedback_job(spark: SparkSession, base: str, model=None) -> DataFrame:
