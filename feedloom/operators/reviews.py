@@ -193,3 +193,17 @@ def company_content(app_reviews: DataFrame, social_raw: DataFrame, companies=Non
     if companies is not None:
         out = out.where(F.col("company").isin(list(companies)))
     return out
+
+
+def rating_trend(rated: DataFrame) -> DataFrame:
+    """Per entity, source and calendar month (UTC): rated reviews and their average stars.
+
+    ``rated`` has entity, source, created_at and star_rating; rows without a
+    time or a rating are left out. One grouped aggregate, partial before the
+    shuffle, so a hot entity costs one row per map task and month.
+    """
+    r = rated.where(F.col("created_at").isNotNull() & F.col("star_rating").isNotNull())
+    return r.groupBy("entity", "source", F.date_trunc("month", "created_at").alias("month")).agg(
+        F.count("*").alias("reviews"),
+        F.round(F.avg("star_rating"), 4).alias("avg_stars"),
+    )

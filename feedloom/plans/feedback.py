@@ -202,3 +202,15 @@ def feedback_cost_estimate(spark: SparkSession, base: str, model: str = COST_MOD
         (F.col("est_tokens").cast(Ty.DecimalType(18, 0)) * F.lit(price).cast(dec) / F.lit(1000)).cast(dec).alias("est_cost"),
         F.when(F.col("n_helpful") < min_helpful, "insufficient").otherwise("ok").alias("status"),
     )
+
+
+def rating_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly review counts and average stars per entity and source: app, venue and site reviews."""
+    cols = ["entity", "source", "created_at", "star_rating"]
+    app = R.appstore_feedback(table(spark, base, "app_reviews")).unionByName(
+        R.playstore_feedback(table(spark, base, "app_reviews"))
+    )
+    venue = R.venue_review_feedback(table(spark, base, "venue_reviews"))
+    site = R.site_review_feedback(table(spark, base, "review_pages"))
+    rated = app.select(*cols).unionByName(venue.select(*cols)).unionByName(site.select(*cols))
+    return R.rating_trend(rated)

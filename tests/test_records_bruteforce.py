@@ -381,3 +381,24 @@ def test_records_match_python_version(spark, name, scale):
     want = [tuple(norm(v) for v in r) for r in expected(scale)]
     problem = diff(got, want)
     assert not problem, f"{name} at {scale}: {problem}"
+
+
+def trend_rows(scale):
+    app = load(scale, "app_reviews")
+    rated = [(e, src, c, s) for e, _, c, _, s, src, _ in appstore_rows(app) + playstore_rows(app)]
+    rated += [(e, src, c, s) for _, e, src, c, _, s, _ in venue_feedback_rows(load(scale, "venue_reviews"))]
+    rated += [(e, src, c, s) for e, _, c, _, s, src, _ in site_feedback_rows(load(scale, "review_pages"))]
+    groups = {}
+    for e, src, c, s in rated:
+        if c is None or s is None:
+            continue
+        groups.setdefault((e, src, c.replace(day=1, hour=0, minute=0, second=0, microsecond=0)), []).append(s)
+    return [(e, src, m, len(v), round(sum(v) / len(v), 4)) for (e, src, m), v in groups.items()]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_rating_trend_matches_python_version(spark, scale):
+    got = rows_of_spark(feedback.rating_trend(spark, data_dir(scale)))
+    want = [tuple(norm(v) for v in r) for r in trend_rows(scale)]
+    problem = diff(got, want)
+    assert not problem, problem
