@@ -8,6 +8,7 @@ from pyspark.sql import types as Ty
 
 from feedloom.functions import text as T
 from feedloom.operators.numbering import keyed_running
+from feedloom.tables import broadcast_if_small
 
 COST = Ty.DecimalType(18, 8)
 
@@ -197,11 +198,11 @@ def with_cost(calls: DataFrame, models: DataFrame) -> DataFrame:
     """Dollar cost per call: tokens times the model's prices per 1,000 (exact decimals).
 
     A rejected call costs its estimated input; an error call, or a model
-    without prices, costs NULL. The price table is tiny and fixed, so it is
-    broadcast.
+    without prices, costs NULL. The price table has a row per model, so it
+    is broadcast after a check of its size.
     """
     prices = models.select("model", "input_cost", "output_cost")
-    j = calls.join(F.broadcast(prices), "model", "left")
+    j = calls.join(broadcast_if_small(prices), "model", "left")
     per_k = F.lit(1000).cast(Ty.DecimalType(4, 0))
     pt = F.col("prompt_tokens").cast(Ty.DecimalType(12, 0))
     ct = F.col("completion_tokens").cast(Ty.DecimalType(12, 0))
@@ -254,7 +255,7 @@ def minute_usage(calls: DataFrame) -> DataFrame:
 
 def flag_minutes(per_minute: DataFrame, models: DataFrame) -> DataFrame:
     lim = models.select("model", "requests_per_minute", "tokens_per_minute")
-    return per_minute.join(F.broadcast(lim), "model", "left").select(
+    return per_minute.join(broadcast_if_small(lim), "model", "left").select(
         "model",
         "minute",
         "requests",

@@ -29,3 +29,12 @@ def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
         empty = F.array().cast(T.ArrayType(T.StructType(fields)))
         return spark.range(1).select(F.inline(empty))
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows. Beyond the bound the join
+    is left to the planner (a shuffle join, with adaptive skew handling).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
