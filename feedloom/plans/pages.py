@@ -15,7 +15,7 @@ from feedloom.plans._io import persist
 from feedloom.tables import table
 
 REVIEW_PAGE_URL = "https://reviews.example/review/"
-PLAN_PAGES = 5
+PLAN_PAGES = 1000
 
 
 def web(spark, base):
