@@ -207,3 +207,40 @@ def rating_trend(rated: DataFrame) -> DataFrame:
         F.count("*").alias("reviews"),
         F.round(F.avg("star_rating"), 4).alias("avg_stars"),
     )
+
+
+# Columns of the older flat review-site layout, after its unnamed id column.
+LEGACY_REVIEW_COLUMNS = [
+    "star_rating", "review_title", "review_content", "date_of_rating", "date_of_experience",
+    "reviewer_name", "num_reviews", "country", "review_link", "profile_link",
+]
+
+
+def upgrade_legacy_reviews(legacy: DataFrame, id_col: str = "_c0", company_col: str = "company") -> DataFrame:
+    """Reviews in the older flat layout, mapped to the feedback layout of site reviews.
+
+    Same content rule, UTC time, source and six metadata keys as
+    :func:`site_review_feedback`; rows whose content is empty are dropped.
+    """
+    title, body = F.col("review_title"), F.col("review_content")
+    body_empty = body.isNull() | (body == "")
+    content = F.when(body_empty, title).otherwise(F.concat(title, F.lit(": "), body))
+    experience = F.try_to_timestamp(F.col("date_of_experience"), F.lit("MMMM d, yyyy")).cast("date")
+    return legacy.where(content.isNotNull() & (content != "")).select(
+        F.col(company_col).alias("entity"),
+        F.col(id_col).alias("item_id"),
+        F.try_to_timestamp(F.col("date_of_rating")).alias("created_at"),
+        content.alias("content"),
+        F.col("star_rating").try_cast("int").alias("star_rating"),
+        F.lit("site_reviews").alias("source"),
+        string_map(
+            {
+                "ExperienceDate": F.date_format(experience, "yyyy-MM-dd"),
+                "AuthorName": F.col("reviewer_name"),
+                "AuthorCountry": F.col("country"),
+                "AuthorReviews": F.col("num_reviews"),
+                "ProfileLink": F.col("profile_link"),
+                "ReviewLink": F.col("review_link"),
+            }
+        ).alias("metadata"),
+    )

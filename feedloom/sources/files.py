@@ -95,3 +95,15 @@ def write_json_columns(df: DataFrame, path: str, row_key: str, group_by: str) ->
 def write_json(df: DataFrame, path: str) -> None:
     """JSON Lines records, nested columns kept, NULL fields written as null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def flatten_api_pages(responses: DataFrame, body: str, element: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of each landed response's ``data`` array, with its position.
+
+    ``responses`` holds one fetched response per row (its JSON text in
+    ``body``) plus columns to keep, such as the search term it was fetched
+    for. Elements are parsed with the declared ``element`` schema.
+    """
+    schema = T.StructType([T.StructField("data", T.ArrayType(element))])
+    parsed = responses.select(*keep, F.from_json(body, schema).alias("_r"))
+    return parsed.select(*keep, F.posexplode("_r.data").alias("position", "_e")).select(*keep, "position", "_e.*")

@@ -43,3 +43,40 @@ def test_json_records_round_trip(spark, tmp_path):
     files.write_json(df, str(tmp_path / "out"))
     back = spark.read.schema(schema).json(str(tmp_path / "out"))
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_flatten_api_pages(spark):
+    # made-up landed responses of a search API
+    responses = spark.createDataFrame(
+        [("beat forge", '{"data": [{"id": "a1", "score": 3}, {"id": "a2", "score": null}]}'), ("soundly", '{"data": []}'),
+         ("x", "not json")],
+        "term string, body string",
+    )
+    element = T.StructType([T.StructField("id", T.StringType()), T.StructField("score", T.IntegerType())])
+    got = sorted(tuple(r) for r in files.flatten_api_pages(responses, "body", element, ["term"]).collect())
+    assert got == [("beat forge", 0, "a1", 3), ("beat forge", 1, "a2", None)]
+
+
+def test_list_cells(spark):
+    from feedloom.functions.jsonish import parse_list_cell
+
+    df = spark.createDataFrame([("['a@x.example', 'b@x.example']",), ('["+1555"]',), ("[]",), ("n/a",)], "c string")
+    assert [r.v for r in df.select(parse_list_cell("c").alias("v")).collect()] == [
+        ["a@x.example", "b@x.example"], ["+1555"], [], None
+    ]
+
+
+def test_legacy_review_layout(spark, tmp_path):
+    from feedloom.operators.reviews import upgrade_legacy_reviews
+
+    # a made-up review in the older flat layout
+    (tmp_path / "bandco.csv").write_text(
+        ",star_rating,review_title,review_content,date_of_rating,date_of_experience,reviewer_name,num_reviews,country,review_link,profile_link\n"
+        'r1,5,Great,"Fast, friendly",2024-02-02T20:39:43.000Z,"February 02, 2024",Ana B,1,PT,https://r.example/reviews/r1,https://r.example/users/u1\n'
+    )
+    legacy = files.read_entity_csvs(spark, [str(tmp_path)], ["_c0", "star_rating", "review_title", "review_content",
+        "date_of_rating", "date_of_experience", "reviewer_name", "num_reviews", "country", "review_link", "profile_link"])
+    r = upgrade_legacy_reviews(legacy).first()
+    assert (r.entity, r.item_id, r.content, r.star_rating, r.source) == ("bandco", "r1", "Great: Fast, friendly", 5, "site_reviews")
+    assert str(r.created_at) == "2024-02-02 20:39:43"
+    assert r.metadata["ExperienceDate"] == "2024-02-02" and r.metadata["AuthorReviews"] == "1"
