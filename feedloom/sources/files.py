@@ -1,7 +1,8 @@
 """Reading and writing the file layouts feedback arrives in: CSV lists, per-company CSVs and JSON.
 
-Readers return plain DataFrames and never bring rows to the driver; the
-only driver-side step is listing layouts when several CSV headers coexist.
+Readers return plain DataFrames and never bring rows to the driver. Files
+in different CSV header layouts are given as separate paths and unioned
+by column name.
 """
 
 from __future__ import annotations
