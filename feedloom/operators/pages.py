@@ -75,28 +75,38 @@ def review_cards(review_pages: DataFrame, sel: dict = REVIEW_CARD) -> DataFrame:
     )
 
 
-def profile_contacts(web_pages: DataFrame, list_class: str = PROFILE_LIST) -> DataFrame:
-    """Tier-1 profile pages: first e-mail, first phone and the address lines of the contact list."""
-    block = M.list_block("html", list_class)
+def profile_fields(html, list_class: str = PROFILE_LIST) -> dict:
+    """Column expressions of a profile page's contact list: first e-mail, first phone, address lines."""
+    block = M.list_block(html, list_class)
     nested = M.first_match(block, r"(?s)<ul\b[^>]*>(.*?)</ul>")
     items = F.transform(M.all_matches(nested, r"(?s)<li\b[^>]*>(.*?)</li>"), lambda i: M.text_of(i))
+    return {
+        "email": M.first_match(block, r'<a\b[^>]*?\shref="[^"]*?mailto:([^"]*)"'),
+        "phone": M.first_match(block, r'<a\b[^>]*?\shref="[^"]*?tel:([^"]*)"'),
+        "address": F.when(nested.isNotNull(), F.array_join(items, ", ")),
+    }
+
+
+def listing_fields(html, address_class: str = LISTING_ADDRESS, phone_class: str = LISTING_PHONE) -> dict:
+    """Column expressions of a map listing: all marked addresses and phone spans, in order."""
+    return {
+        "addresses": F.transform(M.element_texts(html, "span", address_class), lambda a: M.text_of(a)),
+        "phones": M.all_matches(html, f'<span\\b[^>]*\\bclass="{phone_class}"[^>]*>([0-9()+\\- ]+)</span>'),
+    }
+
+
+def profile_contacts(web_pages: DataFrame, list_class: str = PROFILE_LIST) -> DataFrame:
+    """Tier-1 profile pages: first e-mail, first phone and the address lines of the contact list."""
+    fields = profile_fields(F.col("html"), list_class)
     return drop_missing_pages(web_pages.where(F.col("tier") == 1)).select(
-        "page_id",
-        "website",
-        M.first_match(block, r'<a\b[^>]*?\shref="[^"]*?mailto:([^"]*)"').alias("email"),
-        M.first_match(block, r'<a\b[^>]*?\shref="[^"]*?tel:([^"]*)"').alias("phone"),
-        F.when(nested.isNotNull(), F.array_join(items, ", ")).alias("address"),
+        "page_id", "website", *[c.alias(n) for n, c in fields.items()]
     )
 
 
 def listing_contacts(web_pages: DataFrame, address_class: str = LISTING_ADDRESS, phone_class: str = LISTING_PHONE) -> DataFrame:
     """Tier-2 map listings: all marked addresses and phone spans, in order."""
-    return web_pages.where(F.col("tier") == 2).select(
-        "page_id",
-        "website",
-        F.transform(M.element_texts("html", "span", address_class), lambda a: M.text_of(a)).alias("addresses"),
-        M.all_matches("html", f'<span\\b[^>]*\\bclass="{phone_class}"[^>]*>([0-9()+\\- ]+)</span>').alias("phones"),
-    )
+    fields = listing_fields(F.col("html"), address_class, phone_class)
+    return web_pages.where(F.col("tier") == 2).select("page_id", "website", *[c.alias(n) for n, c in fields.items()])
 
 
 def page_emails(pages: DataFrame) -> DataFrame:

@@ -154,34 +154,32 @@ def review_collect_job(spark: SparkSession, base: str) -> DataFrame:
     return collect_reviews(spark, table(spark, base, "review_pages"))
 
 
-def discovery_evidence(web_pages: DataFrame) -> DataFrame:
-    """Per found page: regex and mailto e-mails, tel and 3-3-4 phones (E.164), addresses."""
-    pages = P.drop_missing_pages(web_pages).select(*C.EVIDENCE_KEY, "html")
-    prof = P.profile_contacts(pages).select("page_id", "address")
-    lst = P.listing_contacts(pages).select("page_id", "addresses")
-    p = pages.join(prof, "page_id", "left").join(lst, "page_id", "left")
-    emails = F.array_union(M.all_matches("html", M.EMAIL, 0), M.all_matches("html", M.MAILTO, 1))
-    phones = F.transform(P.phone_strings("html"), lambda x: e164(x))
-    addrs = F.concat(F.array("address"), F.coalesce("addresses", F.array().cast("array<string>")))
-    kinds = F.array(
-        F.struct(F.lit("email").alias("kind"), emails.alias("v")),
-        F.struct(F.lit("phone").alias("kind"), phones.alias("v")),
-        F.struct(F.lit("address").alias("kind"), addrs.alias("v")),
-    )
-    return (
-        p.select(*C.EVIDENCE_KEY, F.explode(kinds).alias("k"))
-        .select(*C.EVIDENCE_KEY, F.col("k.kind").alias("kind"), F.explode("k.v").alias("value"))
-        .where(F.col("value").isNotNull() & (F.trim("value") != ""))
-        .distinct()
+def discovery_lists(web_pages: DataFrame) -> DataFrame:
+    """Per found page, in one pass over the markup: e-mails (pattern and mailto targets), phones as
+    E.164 (tel targets and 3-3-4 numbers; others dropped), addresses (profile list and listing spans)."""
+    html, tier = F.col("html"), F.col("tier")
+    prof, lst = P.profile_fields(html), P.listing_fields(html)
+    empty = F.array().cast("array<string>")
+    return P.drop_missing_pages(web_pages).select(
+        *C.EVIDENCE_KEY,
+        F.concat(M.all_matches(html, M.EMAIL, 0), M.all_matches(html, M.MAILTO, 1)).alias("email"),
+        F.transform(P.phone_strings(html), lambda x: e164(x)).alias("phone"),
+        F.concat(
+            F.when(tier == 1, F.array(prof["address"])).otherwise(empty),
+            F.when(tier == 2, lst["addresses"]).otherwise(empty),
+        ).alias("address"),
     )
 
 
 def discover_contacts(spark: SparkSession, sites: DataFrame, web_pages: DataFrame) -> DataFrame:
-    ev = persist(spark, discovery_evidence(web_pages), "contact_evidence")
-    pages = P.drop_missing_pages(web_pages).select(*C.EVIDENCE_KEY)
-    has = ev.where(F.col("kind") == "email").select("page_id").distinct().withColumn("has_email", F.lit(True))
-    used = C.waterfall(pages.join(has, "page_id", "left").withColumn("has_email", F.coalesce("has_email", F.lit(False))))
-    per_site = C.aggregate_contacts(ev.join(used.select("page_id"), "page_id", "left_semi"))
+    """Each seed site's contacts through the tiered waterfall of its landed pages.
+
+    The per-page lists are written once (the evidence table) and read back;
+    the waterfall window and the per-site aggregate then share one shuffle
+    on website.
+    """
+    pages = persist(spark, discovery_lists(web_pages), "contact_evidence")
+    per_site = C.site_lists(C.waterfall(C.with_email_flag(pages)))
     empty = F.array().cast("array<string>")
     out = sites.select("site_id", F.col("display_name").alias("name"), F.col("url").alias("website")).join(
         per_site, "website", "left"
