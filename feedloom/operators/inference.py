@@ -48,6 +48,14 @@ KEYWORDS_PROMPT = (
 CALL_SCHEMA = "output string, status string, prompt_tokens int, completion_tokens int"
 
 _WORD = re.compile(r"[^\W\d_]{4,}")
+# Tokens as counted in the JVM: runs of letters, decimal digits and underscore, or any
+# other single character that is not white space.
+try:
+    import regex as _regex
+
+    _TOKEN = _regex.compile(r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_\s]")
+except ImportError:
+    _TOKEN = re.compile(r"[^\W]+|[^\w\s]")
 _POS = {"great", "good", "amazing", "helpful", "fast", "honest", "legit", "worth", "recommend", "cheap"}
 _NEG = {"bad", "terrible", "slow", "scam", "crash", "expensive", "avoid", "never", "bug", "refund"}
 
@@ -287,35 +295,82 @@ def parse_summary_output(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def rolling_summary(packed: DataFrame, model: ModelFn, template: str = ROLLING_PROMPT) -> DataFrame:
-    """Per company, fold batches in order through the model, carrying the summary.
-
-    Sequential within a company by nature, so it runs as one pandas group per
-    company over its packed batches; packing bounds the group by the batch
-    cap, not by the company's data. An empty answer keeps the previous one.
+def python_token_count(text: str) -> int:
+    """The declared token estimate of :func:`feedloom.functions.text.token_count`, in Python."""
+    return len(_TOKEN.findall(text or ""))
+
+
+def rolling_summary(
+    texts: DataFrame,
+    model: ModelFn,
+    budget: int,
+    overhead: int = 7,
+    max_rounds: int = 100,
+    template: str = ROLLING_PROMPT,
+) -> DataFrame:
+    """Per company, fold its texts in order through the model, carrying the summary along.
+
+    ``texts`` has company, item_id, created_at and text. The carried summary
+    uses up budget: a text joins the current batch while overhead + the
+    previous summary's tokens + the batch's tokens + its own stay below
+    ``budget``; otherwise the batch is sent and the text starts the next.
+    An empty or failed answer keeps the previous summary. A text that can
+    never fit is skipped, and at most ``max_rounds`` calls are made.
+
+    The fold is sequential within a company by nature, so it runs as one
+    pandas group per company. Greedy packing without the summary already
+    needs at least as many rounds, so only the texts it places within
+    ``max_rounds`` can be reached; only those are sent to the group, which
+    bounds it by the parameters instead of the company's data.
     """
+    from feedloom.operators.budget import assign_batches
+
+    rows = texts.withColumn("tokens", token_count("text"))
+    placed = assign_batches(rows, ["company"], ["created_at", "item_id"], budget, overhead, max_rounds)
+    reachable = placed.where((F.col("raw_batch") >= 0) & (F.col("raw_batch") < max_rounds))
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["batch", "pos"])
-        summary, calls, ptok, ctok = "", 0, 0, 0
+        pdf = pdf.sort_values("pos")
         company = pdf["company"].iloc[0]
-        for _, g in pdf.groupby("batch", sort=True):
+        state = {"summary": "", "calls": 0, "p": 0, "c": 0}
+
+        def send(batch: list) -> None:
             prompt = (
                 template.replace("{company}", str(company))
-                .replace("{previous}", summary)
-                .replace("{texts}", json.dumps(g["text"].tolist()))
+                .replace("{previous}", state["summary"])
+                .replace("{texts}", json.dumps(batch))
             )
             out, status, p, c = model([prompt])[0]
-            calls += 1
-            ptok += int(p or 0)
-            ctok += int(c or 0)
+            state["calls"] += 1
+            state["p"] += int(p or 0)
+            state["c"] += int(c or 0)
             if status == "ok" and out and out.strip():
-                summary = out.strip()
+                state["summary"] = out.strip()
+
+        batch, total = [], 0
+        for text, tokens in zip(pdf["text"], pdf["tokens"]):
+            if state["calls"] >= max_rounds:
+                break
+            room = budget - overhead - python_token_count(state["summary"])
+            if int(tokens) >= room and not batch:
+                continue
+            if total + int(tokens) < room:
+                batch.append(text)
+                total += int(tokens)
+                continue
+            send(batch)
+            batch, total = [], 0
+            room = budget - overhead - python_token_count(state["summary"])
+            if int(tokens) < room:
+                batch, total = [text], int(tokens)
+        if batch and state["calls"] < max_rounds:
+            send(batch)
         return pd.DataFrame(
-            [{"company": company, "summary": summary, "batches": calls, "prompt_tokens": ptok, "completion_tokens": ctok}]
+            [{"company": company, "summary": state["summary"], "batches": state["calls"],
+              "prompt_tokens": state["p"], "completion_tokens": state["c"]}]
         )
 
-    return packed.select("company", "batch", "pos", "text").groupBy("company").applyInPandas(
+    return reachable.select("company", "pos", "text", "tokens").groupBy("company").applyInPandas(
         fold, "company string, summary string, batches int, prompt_tokens long, completion_tokens long"
     )
 

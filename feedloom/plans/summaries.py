@@ -65,8 +65,8 @@ def review_texts(spark, base) -> DataFrame:
 
 
 def rolling_summary(spark, base, model=None):
-    packed = I.pack_texts(review_texts(spark, base), budget_of(spark, base))
-    return I.rolling_summary(packed, model or I.RuleModel())
+    """Each company's app reviews folded in time order into one carried summary."""
+    return I.rolling_summary(review_texts(spark, base), model or I.RuleModel(), budget_of(spark, base))
 
 
 def summarize_with_aspects(spark, base, model=None):

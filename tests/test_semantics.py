@@ -183,3 +183,31 @@ def test_next_page_nearest_first(spark):
     older = [(r.rank, r.item_id) for r in S.next_page(archive, marks, "oldest", 5).orderBy("rank").collect()]
     assert newer == [(1, "i4"), (2, "i6")]
     assert older == [(1, "i2"), (2, "i0")]
+
+
+class TenTokenModel:
+    """A made-up model: answers with ten tokens, the last naming how many texts its batch held."""
+
+    def __call__(self, prompts):
+        import json
+
+        out = []
+        for p in prompts:
+            texts = json.loads(p[p.rindex("\n\n") + 2:])
+            answer = "x " * 9 + f"k{len(texts)}"
+            out.append((answer, "ok", len(p.split()), 10))
+        return out
+
+
+def test_rolling_summary_room_shrinks_with_the_summary(spark):
+    from feedloom.operators.inference import rolling_summary
+
+    t0 = dt.datetime(2024, 1, 1)
+    texts = spark.createDataFrame(
+        [("co", f"i{i:02d}", t0 + dt.timedelta(minutes=i), "a b c") for i in range(12)],
+        "company string, item_id string, created_at timestamp, text string",
+    )
+    r = rolling_summary(texts, TenTokenModel(), budget=20, overhead=0).first()
+    # first batch: 6 texts of 3 tokens (18 < 20); then the 10-token summary leaves room for 3 per batch
+    assert r.batches == 3
+    assert r.summary.endswith("k3")
