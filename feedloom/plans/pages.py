@@ -189,3 +189,17 @@ def discover_contacts(spark: SparkSession, sites: DataFrame, web_pages: DataFram
 
 def contact_discovery_job(spark: SparkSession, base: str) -> DataFrame:
     return discover_contacts(spark, table(spark, base, "sites"), web(spark, base))
+
+
+def contact_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per seed list: sites, and how many the contact waterfall resolved to an e-mail, a phone or an address."""
+    sites = table(spark, base, "sites")
+    contacts = discover_contacts(spark, sites, web(spark, base))
+    found = contacts.join(sites.select("site_id", "list_name"), "site_id")
+    return found.groupBy("list_name").agg(
+        F.count("*").alias("sites"),
+        F.count_if(F.size("emails") > 0).alias("with_email"),
+        F.count_if(F.size("phones") > 0).alias("with_phone"),
+        F.count_if(F.size("addresses") > 0).alias("with_address"),
+        F.count_if((F.size("emails") + F.size("phones") + F.size("addresses")) == 0).alias("with_none"),
+    )

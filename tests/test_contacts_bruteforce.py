@@ -151,3 +151,24 @@ def test_contacts_match_python_version(spark, name, scale):
     want = [tuple(norm(v) for v in r) for r in expected(scale)]
     problem = diff(got, want)
     assert not problem, f"{name} at {scale}: {problem}"
+
+
+def coverage_rows(scale):
+    lists = {s.site_id: s.list_name for s in load(scale, "sites").itertuples()}
+    out = {}
+    for site_id, _, _, emails, phones, addresses in discovery_rows(scale):
+        c = out.setdefault(lists[site_id], [0, 0, 0, 0, 0])
+        c[0] += 1
+        c[1] += bool(emails)
+        c[2] += bool(phones)
+        c[3] += bool(addresses)
+        c[4] += not (emails or phones or addresses)
+    return [(k, *v) for k, v in out.items()]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_contact_coverage_matches_python_version(spark, scale):
+    got = rows_of_spark(pages.contact_coverage(spark, data_dir(scale)))
+    want = [tuple(norm(v) for v in r) for r in coverage_rows(scale)]
+    problem = diff(got, want)
+    assert not problem, problem
