@@ -211,3 +211,17 @@ def test_rolling_summary_room_shrinks_with_the_summary(spark):
     # first batch: 6 texts of 3 tokens (18 < 20); then the 10-token summary leaves room for 3 per batch
     assert r.batches == 3
     assert r.summary.endswith("k3")
+
+
+def test_upsert_keep_last_and_append_new_only(spark):
+    from feedloom.operators.incremental import append_new_only, upsert_keep_last
+
+    schema = "company string, id string, arrived int, term string, score int"
+    stored = spark.createDataFrame([("co", "a", 1, "co", 5), ("co", "b", 1, "co", 1)], schema)
+    batch = spark.createDataFrame([("co", "a", 2, "Co", 7), ("co", "a", 2, "Co", 7), ("co", "c", 2, "co", 0)], schema)
+    merged = upsert_keep_last(stored, batch, ["company", "id"], ["arrived"])
+    assert sorted(tuple(r) for r in merged.collect()) == [("co", "a", 2, "Co", 7), ("co", "b", 1, "co", 1), ("co", "c", 2, "co", 0)]
+    again = upsert_keep_last(merged, batch, ["company", "id"], ["arrived"])
+    assert sorted(again.collect()) == sorted(merged.collect())
+    kept = append_new_only(stored, batch, ["company", "id"], ["arrived"])
+    assert sorted(tuple(r) for r in kept.collect()) == [("co", "a", 1, "co", 5), ("co", "b", 1, "co", 1), ("co", "c", 2, "co", 0)]
