@@ -70,9 +70,17 @@ def rolling_summary(spark, base, model=None):
 
 
 def summarize_with_aspects(spark, base, model=None):
+    """Selected feedback packed into budgeted batches, one call per batch, answers merged per company.
+
+    The packed texts and the batch answers are written before use: the
+    merge reads the answers twice, and a recomputed partition must never
+    call the model again.
+    """
+    model = model or I.RuleModel()
     sel = I.helpful_selection(table(spark, base, "social_raw"), calls(spark, base))
-    packed = I.pack_texts(sel.select("company", "item_id", "created_at", "text"), budget_of(spark, base))
-    return I.summarize_with_aspects(packed, model or I.RuleModel())
+    packed = persist(spark, I.pack_texts(sel.select("company", "item_id", "created_at", "text"), budget_of(spark, base)), "summary_packed")
+    batch_calls = persist(spark, I.summarize_batches(packed, model), "summary_batch_calls")
+    return I.merge_batch_summaries(batch_calls, model)
 
 
 def parse_summaries(spark, base):
