@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.jsonish import STRING_MAP, parse_string_map
 from feedloom.functions.text import combine_title_body, has_text
+from feedloom.functions.times import utc_month, utc_text
 from feedloom.operators.pages import review_cards
 from feedloom.operators.social import latest_social
 
@@ -58,7 +59,7 @@ def playstore_feedback(app_reviews: DataFrame) -> DataFrame:
                 "ThumbsUpCount": F.col("thumbs_up"),
                 "AppVersion": F.col("app_version"),
                 "DevResponse": F.col("reply_content"),
-                "DevResponseDate": F.date_format("replied_at", "yyyy-MM-dd HH:mm:ss"),
+                "DevResponseDate": utc_text("replied_at", "yyyy-MM-dd HH:mm:ss"),
             }
         ).alias("metadata"),
     )
@@ -132,7 +133,7 @@ def pack_metadata(app_reviews: DataFrame) -> DataFrame:
             "user_name",
             "is_edited",
             "reply_content",
-            F.date_format("replied_at", "yyyy-MM-dd'T'HH:mm:ss").alias("replied_at"),
+            utc_text("replied_at", "yyyy-MM-dd'T'HH:mm:ss").alias("replied_at"),
             "app_version",
             "thumbs_up",
         ),
@@ -203,7 +204,7 @@ def rating_trend(rated: DataFrame) -> DataFrame:
     shuffle, so a hot entity costs one row per map task and month.
     """
     r = rated.where(F.col("created_at").isNotNull() & F.col("star_rating").isNotNull())
-    return r.groupBy("entity", "source", F.date_trunc("month", "created_at").alias("month")).agg(
+    return r.groupBy("entity", "source", utc_month("created_at").alias("month")).agg(
         F.count("*").alias("reviews"),
         F.round(F.avg("star_rating"), 4).alias("avg_stars"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.times import utc_instant
 from feedloom.operators.entities import search_terms, seed_companies, term_pattern
 
 KINDS = ("submission", "comment")
@@ -70,7 +71,7 @@ def search_bookmarks(sites: DataFrame, raw: DataFrame, direction: str = "newest"
     """Per (company, term), the time the next forward or backward fetch starts from."""
     if direction not in ("newest", "oldest"):
         raise ValueError("direction is 'newest' or 'oldest'")
-    now_col = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    now_col = utc_instant(now) if now is not None else F.current_timestamp()
     terms = search_terms(sites)
     seen = (
         raw.where(F.col("created_utc").isNotNull() & ~F.isnan("created_utc"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
 from feedloom.functions.text import has_text, word_count
+from feedloom.functions.times import utc_text
 from feedloom.operators import reviews as R
 from feedloom.operators import text as X
 from feedloom.operators.budget import model_spec
@@ -87,7 +88,7 @@ def feedback_table(app_reviews: DataFrame, venue_reviews: DataFrame, social_raw:
                 "AuthorName": F.col("user_name"),
                 "Edited": F.col("is_edited"),
                 "DevResponse": F.col("reply_content"),
-                "DevResponseDate": F.date_format("replied_at", "yyyy-MM-dd HH:mm:ss"),
+                "DevResponseDate": utc_text("replied_at", "yyyy-MM-dd HH:mm:ss"),
                 "AppVersion": F.col("app_version"),
                 "ThumbsUpCount": F.col("thumbs_up"),
             }
