@@ -6,14 +6,12 @@ append mode, when the watermark has passed its end; the file sink and the
 checkpoint make each emission exactly-once across restarts.
 
 At the end of the input the watermark stops short of the newest minutes.
-``flush_open_minutes`` computes exactly those minutes from the input, so a
+``flush_open_minutes`` counts exactly those minutes from the input, so a
 finished log gives the same rows as the batch ``usage_per_minute``.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,25 +62,21 @@ def start_usage_stream(
     return writer.start()
 
 
-def last_watermark(query) -> int | None:
-    """Event-time watermark (epoch millis) of the query's last reported micro-batch."""
-    for progress in reversed(query.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            return int(datetime.fromisoformat(wm.replace("Z", "+00:00")).timestamp() * 1000)
-    return None
-
-
-def flush_open_minutes(calls: DataFrame, models: DataFrame, watermark_ms: int) -> DataFrame:
-    """Minutes the stream still holds open at the end of input: those ending after the watermark.
+def flush_open_minutes(calls: DataFrame, models: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Minutes the stream still holds open at the end of its input, counted from the input.
 
-    Every call of such a minute was kept in the stream's state (it ended
-    after the watermark), so counting them from the input is exact.
+    The stream emits every minute that ends at or before its watermark, and
+    a minute is emitted only when final. Minutes not yet emitted all end
+    after the last emitted minute's end, so only calls from one minute
+    before that point can fall in them; those minutes are counted from the
+    input and the emitted ones are left out. The cut-off is a scalar
+    subquery, so nothing is brought to the driver.
     """
-    wm = F.timestamp_millis(F.lit(int(watermark_ms)))
-    open_calls = calls.where(F.col("created_at") >= wm - F.expr("INTERVAL 1 MINUTE"))
-    per_minute = minute_usage(open_calls).where(F.col("minute") + F.expr("INTERVAL 1 MINUTE") > wm)
-    return flag_minutes(per_minute, models)
+    last_end = emitted.agg(F.max("minute") + F.expr("INTERVAL 1 MINUTE")).scalar()
+    since = F.coalesce(last_end - F.expr("INTERVAL 1 MINUTE"), F.lit("0001-01-01T00:00:00Z").cast("timestamp"))
+    recent = minute_usage(calls.where(F.col("created_at") >= since))
+    open_minutes = recent.join(emitted.select("model", "minute"), ["model", "minute"], "left_anti")
+    return flag_minutes(open_minutes, models)
 
 
 def emitted_minutes(spark: SparkSession, sink: str) -> DataFrame:
