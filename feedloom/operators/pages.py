@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions import markup as M
-from feedloom.functions.text import decode_entities
 
 REVIEW_CARD = {
     "card": "rv-card-x81",
