@@ -58,14 +58,15 @@ except ImportError:
     _TOKEN = re.compile(r"[^\W]+|[^\w\s]")
 _POS = {"great", "good", "amazing", "helpful", "fast", "honest", "legit", "worth", "recommend", "cheap"}
 _NEG = {"bad", "terrible", "slow", "scam", "crash", "expensive", "avoid", "never", "bug", "refund"}
+_NEUTRAL = {"price", "support", "payout", "royalty", "release", "playlist", "distribution", "account"}
 
 
 class RuleModel:
     """Deterministic stand-in for a chat model.
 
     Labels are True for texts of at least ``min_words`` words; summaries are
-    the first sentence of the prompt's text with aspects picked from fixed
-    word lists; keyword answers list the summary's words by those lists.
+    the first sentence of the prompt's texts with every aspect found from
+    fixed word lists; keyword answers list the summary's words by those lists.
     """
 
     def __init__(self, min_words: int = 8):
@@ -77,17 +78,17 @@ class RuleModel:
             words = [w.lower() for w in _WORD.findall(body)]
             pos = sorted({w for w in words if w in _POS})
             neg = sorted({w for w in words if w in _NEG})
-            neu = sorted({w for w in words if w not in _POS and w not in _NEG})[:3]
+            neu = sorted({w for w in words if w in _NEUTRAL})
             fmt = lambda xs: ", ".join(xs) if xs else "N/A"
             return f"Positive: {fmt(pos)}\nNeutral: {fmt(neu)}\nNegative: {fmt(neg)}"
         if head.startswith("Summarise") or head.startswith("Previous summary"):
             words = [w.lower() for w in _WORD.findall(body)]
-            first = body.strip().split(".")[0][:200]
+            first = body.strip().split(".")[0]
             answer = {
                 "summary": first,
-                "positive_aspects": sorted({w for w in words if w in _POS})[:5],
-                "negative_aspects": sorted({w for w in words if w in _NEG})[:5],
-                "neutral_aspects": [],
+                "positive_aspects": sorted({w for w in words if w in _POS}),
+                "negative_aspects": sorted({w for w in words if w in _NEG}),
+                "neutral_aspects": sorted({w for w in words if w in _NEUTRAL}),
             }
             return json.dumps(answer) if head.startswith("Summarise") else first
         return "True" if len(body.split()) >= self.min_words else "False"
