@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.jsonish import STRING_MAP, parse_string_map
 from feedloom.functions.text import combine_title_body, has_text
 from feedloom.functions.times import utc_month, utc_text
+from feedloom.operators.incremental import last_per_key
 from feedloom.operators.pages import review_cards
 from feedloom.operators.social import latest_social
 
@@ -101,10 +102,9 @@ def site_review_content() -> F.Column:
 
 def site_review_feedback(review_pages: DataFrame) -> DataFrame:
     cards = review_cards(review_pages).where(F.col("review_id").isNotNull())
-    w = Window.partitionBy("domain", "review_id").orderBy(
-        F.col("page_no").desc(), F.col("page_key").desc(), F.col("card").desc()
-    )
-    last = cards.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    # The last card per review: a grouped max, partial before the shuffle, so
+    # a review repeated on many pages costs one row per map task.
+    last = last_per_key(cards, ["domain", "review_id"], ["page_no", "page_key", "card"])
     content = site_review_content()
     return last.where(content.isNotNull() & (content != "")).select(
         F.col("domain").alias("entity"),

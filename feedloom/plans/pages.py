@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions import markup as M
@@ -10,6 +10,8 @@ from feedloom.functions.phones import e164
 from feedloom.functions.urls import normalized_url
 from feedloom.operators import contacts as C
 from feedloom.operators import pages as P
+from feedloom.operators.incremental import first_per_key
+from feedloom.operators.numbering import keyed_running
 from feedloom.operators.reviews import site_review_content
 from feedloom.plans._io import persist
 from feedloom.tables import table
@@ -104,20 +106,27 @@ def cut_at_known_page(review_pages: DataFrame) -> DataFrame:
     at least one id. Ids are first sightings (min page position per id),
     per-page counts, and a running max of the stop flag.
     """
-    w_order = Window.partitionBy("domain").orderBy("page_no", "fetched_at", "page_key")
-    pages = review_pages.select(
-        "page_key", "domain", "page_no", "fetched_at", "html",
-    ).withColumn("ord", F.row_number().over(w_order))
-    ids = pages.select("domain", "ord", F.explode(F.array_distinct(M.all_matches("html", REVIEW_ID, 1))).alias("rid"))
-    first_seen = ids.groupBy("domain", "rid").agg(F.min("ord").alias("ord"))
+    # The markup is read once into the page's ids and not-found flag; every
+    # later step works on these narrow rows. Positions and running sums are
+    # range-partitioned, so a domain with a third of all pages is spread over
+    # many tasks.
+    narrow = review_pages.select(
+        "page_key",
+        "domain",
+        "page_no",
+        "fetched_at",
+        F.array_distinct(M.all_matches("html", REVIEW_ID, 1)).alias("ids"),
+        M.is_missing_page("html", ("Page not found",)).alias("missing"),
+    )
+    pages = keyed_running(narrow, ["domain"], ["page_no", "fetched_at", "page_key"], None, "ord")
+    first_seen = pages.select("domain", "ord", F.explode("ids").alias("rid")).groupBy("domain", "rid").agg(F.min("ord").alias("ord"))
     new_per_page = first_seen.groupBy("domain", "ord").agg(F.count("*").alias("new_ids"))
     p = pages.join(new_per_page, ["domain", "ord"], "left").withColumn("new_ids", F.coalesce("new_ids", F.lit(0)))
-    w_before = Window.partitionBy("domain").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    seen_before = F.coalesce(F.sum("new_ids").over(w_before), F.lit(0))
-    stop = M.is_missing_page("html", ("Page not found",)) | ((F.col("new_ids") == 0) & (seen_before > 0))
-    w_run = Window.partitionBy("domain").orderBy("ord").rowsBetween(Window.unboundedPreceding, 0)
-    p = p.withColumn("_stop", stop.cast("int")).withColumn("_stopped", F.max("_stop").over(w_run))
-    return p.where(F.col("_stopped") == 0).select("page_key", "domain", "page_no", F.col("new_ids").cast("int").alias("new_ids"))
+    p = keyed_running(p, ["domain"], ["ord"], {"_seen": F.col("new_ids")}, None)
+    seen_before = F.col("_seen") - F.col("new_ids")
+    stop = F.col("missing") | ((F.col("new_ids") == 0) & (seen_before > 0))
+    p = keyed_running(p.withColumn("_stop", stop.cast("int")), ["domain"], ["ord"], {"_stops": F.col("_stop")}, None)
+    return p.where(F.col("_stops") == 0).select("page_key", "domain", "page_no", F.col("new_ids").cast("int").alias("new_ids"))
 
 
 def review_pages_before_known(spark, base):
@@ -138,8 +147,8 @@ def collect_reviews(spark: SparkSession, review_pages: DataFrame, stored: DataFr
     persist(spark, review_pages.groupBy("domain").agg(F.count_if(not_found).alias("not_found_pages")), "review_not_found")
     cards = P.review_cards(review_pages.where(~not_found))
     persist(spark, cards.where(F.col("review_id").isNull()), "review_quarantine")
-    w = Window.partitionBy("domain", "review_id").orderBy("fetched_at", "page_key", "card")
-    first = cards.where(F.col("review_id").isNotNull()).withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    # The first sighting per review: a grouped min, partial before the shuffle.
+    first = first_per_key(cards.where(F.col("review_id").isNotNull()), ["domain", "review_id"], ["fetched_at", "page_key", "card"])
     content = site_review_content()
     fresh = first.select(*REVIEW_COLUMNS[:-2], content.alias("content"), "experience_date").where(
         content.isNotNull() & (content != "")
