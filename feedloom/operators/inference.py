@@ -119,6 +119,15 @@ def call_model(df: DataFrame, prompt_col: str, model: ModelFn) -> DataFrame:
     return df.mapInPandas(lambda it: _call_frames(it, model, prompt_col), schema)
 
 
+# Something that answers the prompts of a column: (rows, prompt column) -> rows with answer columns.
+Caller = Callable[[DataFrame, str], DataFrame]
+
+
+def ask(df: DataFrame, prompt_col: str, model: ModelFn, caller: Caller | None = None) -> DataFrame:
+    """Answers through ``caller`` when given (a call log, for instance), else straight from the model."""
+    return caller(df, prompt_col) if caller is not None else call_model(df, prompt_col, model)
+
+
 def parse_label(output, status) -> F.Column:
     """True/False answers only; anything else, or a failed call, is NULL."""
     o = F.lower(F.trim(output))
@@ -138,26 +147,28 @@ def social_text() -> F.Column:
     return F.when(sub, combine_title_body("title", "body", "skip_empty")).otherwise(F.col("body"))
 
 
-def label_rows(df: DataFrame, template: str, model: ModelFn, target: str) -> DataFrame:
+def label_rows(df: DataFrame, template: str, model: ModelFn, target: str, caller: Caller | None = None) -> DataFrame:
     """Ask the model one question per row; ``target`` gets the parsed boolean."""
     prompted = df.withColumn(
         "_prompt", fill_template(template, kind=F.col("kind"), company=F.col("company"), text=F.col("text"))
     )
-    called = call_model(prompted, "_prompt", model)
+    called = ask(prompted, "_prompt", model, caller)
     return called.withColumn(target, parse_label(F.col("output"), F.col("status"))).withColumnRenamed(
         "status", f"{target}_status"
     ).drop("_prompt", "output", "prompt_tokens", "completion_tokens")
 
 
-def label_relevance(raw: DataFrame, model: ModelFn, template: str = RELEVANCE_PROMPT) -> DataFrame:
+def label_relevance(raw: DataFrame, model: ModelFn, template: str = RELEVANCE_PROMPT, caller: Caller | None = None) -> DataFrame:
     items = latest_social(raw).select("company", "item_id", "kind", social_text().alias("text"))
-    return label_rows(items, template, model, "relevant")
+    return label_rows(items, template, model, "relevant", caller)
 
 
-def label_helpfulness(labelled: DataFrame, model: ModelFn, template: str = HELPFULNESS_PROMPT) -> DataFrame:
+def label_helpfulness(
+    labelled: DataFrame, model: ModelFn, template: str = HELPFULNESS_PROMPT, caller: Caller | None = None
+) -> DataFrame:
     """Second pass on relevant items with text; the rest become false without a call."""
     go = F.coalesce(F.col("relevant"), F.lit(False)) & has_text("text")
-    asked = label_rows(labelled.where(go), template, model, "helpful")
+    asked = label_rows(labelled.where(go), template, model, "helpful", caller)
     skipped = labelled.where(~go).withColumn("helpful", F.lit(False)).withColumn("helpful_status", F.lit("skipped"))
     return asked.unionByName(skipped)
 
@@ -220,9 +231,9 @@ def batch_prompts(packed: DataFrame, template: str = SUMMARY_PROMPT) -> DataFram
     )
 
 
-def summarize_batches(packed: DataFrame, model: ModelFn) -> DataFrame:
+def summarize_batches(packed: DataFrame, model: ModelFn, caller: Caller | None = None) -> DataFrame:
     """One model call per packed batch of a company, all batches in parallel."""
-    return call_model(batch_prompts(packed), "prompt", model)
+    return ask(batch_prompts(packed), "prompt", model, caller)
 
 
 def summarize_with_aspects(packed: DataFrame, model: ModelFn) -> DataFrame:
@@ -230,7 +241,7 @@ def summarize_with_aspects(packed: DataFrame, model: ModelFn) -> DataFrame:
     return merge_batch_summaries(summarize_batches(packed, model), model)
 
 
-def merge_batch_summaries(calls: DataFrame, model: ModelFn) -> DataFrame:
+def merge_batch_summaries(calls: DataFrame, model: ModelFn, caller: Caller | None = None) -> DataFrame:
     """Merge the batch answers per company.
 
     The aspect lists are united; the summaries of a company with several
@@ -252,7 +263,7 @@ def merge_batch_summaries(calls: DataFrame, model: ModelFn) -> DataFrame:
     multi = merged.where(F.size("s") > 1).withColumn(
         "_prompt", fill_template(SUMMARY_PROMPT, company=F.col("company"), texts=F.to_json(F.col("s.summary")))
     )
-    again = call_model(multi.drop("prompt_tokens", "completion_tokens"), "_prompt", model)
+    again = ask(multi.drop("prompt_tokens", "completion_tokens"), "_prompt", model, caller)
     again = parse_summary_output(again, "output").select(
         "company", "s", "positive_aspects", "negative_aspects", "neutral_aspects",
         F.col("summary"), "prompt_tokens", "completion_tokens",
@@ -376,9 +387,11 @@ def rolling_summary(
     )
 
 
-def keywords_from_summaries(summaries: DataFrame, model: ModelFn, template: str = KEYWORDS_PROMPT) -> DataFrame:
+def keywords_from_summaries(
+    summaries: DataFrame, model: ModelFn, template: str = KEYWORDS_PROMPT, caller: Caller | None = None
+) -> DataFrame:
     prompted = summaries.withColumn("_prompt", fill_template(template, summary=F.col("summary")))
-    return call_model(prompted, "_prompt", model).drop("_prompt")
+    return ask(prompted, "_prompt", model, caller).drop("_prompt")
 
 
 def pack_texts(df: DataFrame, budget: int, overhead: int = 7, max_rounds: int = 100) -> DataFrame:

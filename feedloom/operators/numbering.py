@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.session import checkpoint_root
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     spark = df.sparkSession
@@ -39,7 +41,12 @@ def keyed_running(
     tagged = df
     for name, expr in values.items():
         tagged = tagged.withColumn(f"_v_{name}", expr)
-    ranged = tagged.repartitionByRange(n, *key, *order).withColumn("_pid", F.spark_partition_id())
+    # The partition of a row comes from sampled range bounds, which a second
+    # evaluation could draw differently; the rows are checkpointed (written
+    # to the checkpoint folder) once, so both branches below see the same
+    # partition of every row.
+    checkpoint_root(df.sparkSession)
+    ranged = tagged.repartitionByRange(n, *key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy("_pid", *key).orderBy(*order)
     local_run = local_w.rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_lrn", F.row_number().over(local_w))

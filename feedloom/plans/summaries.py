@@ -15,6 +15,7 @@ from feedloom.operators import report as Rp
 from feedloom.operators.budget import distinct_reviews, model_spec
 from feedloom.operators.entities import seed_companies
 from feedloom.plans._io import persist
+from feedloom.plans.calls import CallLog
 from feedloom.session import work_path
 from feedloom.tables import table
 
@@ -115,11 +116,13 @@ def skip_summarised(spark, base, overwrite: bool = False):
 def summarize_feedback(spark: SparkSession, social_raw: DataFrame, app_reviews: DataFrame, budget: int, model) -> DataFrame:
     """Label, select and summarise each company's feedback.
 
-    Stage one and two labels are written before selection, so a rerun or a
-    lost executor never pays for a call twice within the run.
+    Every model call goes through a durable call log: identical prompts are
+    sent once, and a rerun sends only prompts without a successful answer.
+    Stage one and two labels and the batch answers are written before
+    reuse, so a lost executor never repeats a call within the run.
     """
-    stage1 = persist(spark, I.label_relevance(social_raw, model), "labels_relevance")
-    stage2 = persist(spark, I.label_helpfulness(stage1, model), "labels_helpfulness")
+    stage1 = persist(spark, I.label_relevance(social_raw, model, caller=CallLog(spark, model, "relevance")), "labels_relevance")
+    stage2 = persist(spark, I.label_helpfulness(stage1, model, caller=CallLog(spark, model, "helpfulness")), "labels_helpfulness")
     both = (
         stage1.groupBy("company")
         .agg(F.count_if(F.col("kind") == "submission").alias("s"), F.count_if(F.col("kind") == "comment").alias("c"))
@@ -139,8 +142,9 @@ def summarize_feedback(spark: SparkSession, social_raw: DataFrame, app_reviews:
         "company", F.col("review_id").alias("item_id"), F.col("at").alias("created_at"), F.col("content").alias("text")
     ).where(has_text("text"))
     packed = I.pack_texts(social.unionByName(reviews), budget)
-    batch_calls = persist(spark, I.summarize_batches(packed, model), "summary_batch_calls")
-    return persist(spark, I.merge_batch_summaries(batch_calls, model), "summaries")
+    batch_calls = persist(spark, I.summarize_batches(packed, model, CallLog(spark, model, "summary")), "summary_batch_calls")
+    merged = I.merge_batch_summaries(batch_calls, model, CallLog(spark, model, "summary_merge"))
+    return persist(spark, merged, "summaries")
 
 
 def summarize_feedback_job(spark: SparkSession, base: str, model=None) -> DataFrame:

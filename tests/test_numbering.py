@@ -35,3 +35,20 @@ def test_global_row_number_is_a_permutation(spark, skewed):
     assert ranks == list(range(1, skewed.count() + 1))
     ordered = [(r.t, r.id) for r in got.orderBy("rn").collect()]
     assert ordered == sorted(ordered)
+
+
+def test_consistent_when_range_bounds_are_sampled(spark):
+    # Large enough that range partitioning samples the rows; one key holds a third of them.
+    df = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("key"),
+        F.col("id").alias("t"),
+        (F.col("id") % 5).alias("v"),
+    )
+    got = keyed_running(df.select("key", F.col("t"), F.col("v")), ["key"], ["t"], {"run": F.col("v")}, "pos", 16)
+    w = Window.partitionBy("key").orderBy("t")
+    want = df.select(
+        "key", "t", F.row_number().over(w).cast("bigint").alias("pos"),
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+    )
+    diff = got.select("key", "t", "pos", "run").exceptAll(want)
+    assert diff.count() == 0
