@@ -1,0 +1 @@
+"""Readers and writers for the file layouts feedback arrives in."""
