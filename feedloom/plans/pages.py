@@ -64,8 +64,13 @@ def contact_evidence(spark, base):
     return C.contact_evidence(web(spark, base))
 
 
+def page_lists(spark, base) -> DataFrame:
+    """Per found page its contact lists, written once: the markup is read a single time."""
+    return persist(spark, C.page_contact_lists(web(spark, base)), "page_contact_lists")
+
+
 def contact_waterfall(spark, base):
-    return C.contact_waterfall(web(spark, base))
+    return C.contact_waterfall(web(spark, base), page_lists(spark, base))
 
 
 def e164_phones(spark, base):
@@ -77,7 +82,7 @@ def digits_only_phones(spark, base):
 
 
 def site_contacts(spark, base):
-    return C.site_contacts(web(spark, base))
+    return C.site_contacts(web(spark, base), page_lists(spark, base))
 
 
 def review_page_plan(spark: SparkSession, base: str, n_pages: int = PLAN_PAGES, template: str = REVIEW_PAGE_URL) -> DataFrame:
