@@ -132,11 +132,17 @@ def assign_batches(
     Adds ``pos`` (1-based position in ``order``) and ``raw_batch``: the batch
     number, -1 for a text that can never fit, ``max_rounds`` for a text past
     the cap. Positions and running sums are computed without putting a key in
-    one task. The greedy fold itself is sequential per key, but every batch
-    holds fewer than ``budget`` tokens, so a text whose preceding fitting
-    tokens reach ``max_rounds * budget`` is past the cap for certain: only
-    the texts before that point reach the fold, which bounds each fold by
-    the parameters instead of the data. Only (key, pos, tokens) reach Python.
+    one task. The greedy fold itself is sequential per key, so its input is
+    bounded by the parameters instead of the data:
+
+    - every batch holds fewer than ``budget`` tokens, so a text whose
+      preceding fitting tokens reach ``max_rounds * budget`` is past the cap
+      for certain and is not folded;
+    - a text with no tokens never changes the packing state, so it is not
+      folded either: it joins the batch of the last text placed before it
+      (batch 0 when there is none), found by counting batch starts.
+
+    Only (key, pos, tokens) reach Python.
     """
     fits = F.when(F.col("tokens") + overhead < budget, F.col("tokens")).otherwise(0)
     rows = (
@@ -144,6 +150,7 @@ def assign_batches(
         .withColumn("pos", F.col("pos").cast("int"))
         .withColumn("_before", F.col("_upto") - fits)
     )
+    empty = (F.col("tokens") == 0) & F.lit(overhead < budget)
     schema = ", ".join(f"{k} string" for k in key) + ", pos int, raw_batch int"
 
     def pack_group(pdf):
@@ -152,17 +159,31 @@ def assign_batches(
         return pdf[[*key, "pos", "raw_batch"]]
 
     packed = (
-        rows.where(F.col("_before") < F.lit(max_rounds * budget))
+        rows.where(~empty & (F.col("_before") < F.lit(max_rounds * budget)))
         .select(*key, "pos", "tokens")
         .groupBy(*key)
         .applyInPandas(pack_group, schema)
     )
-    past = F.when(F.col("tokens") + overhead >= budget, F.lit(-1)).otherwise(F.lit(max_rounds))
-    return (
-        rows.join(packed, [*key, "pos"], "left")
-        .withColumn("raw_batch", F.coalesce("raw_batch", past))
-        .drop("_upto", "_before")
+    starts = (
+        packed.where(F.col("raw_batch") >= 0)
+        .groupBy(*key, "raw_batch")
+        .agg(F.min("pos").alias("pos"))
+        .select(*key, "pos", F.lit(1).alias("_start"))
+    )
+    out = rows.join(packed, [*key, "pos"], "left").join(starts, [*key, "pos"], "left")
+    past_cap = ~empty & F.col("raw_batch").isNull() & (F.col("tokens") + overhead < budget)
+    out = keyed_running(
+        out.withColumn("_start", F.coalesce("_start", F.lit(0))).withColumn("_past", past_cap.cast("int")),
+        key,
+        ["pos"],
+        {"_starts": F.col("_start"), "_pasts": F.col("_past")},
+        None,
     )
+    of_empty = F.when(F.col("_pasts") > 0, F.lit(max_rounds)).otherwise(F.greatest(F.col("_starts") - 1, F.lit(0)))
+    never = F.when(F.col("tokens") + overhead >= budget, F.lit(-1)).otherwise(F.lit(max_rounds))
+    return out.withColumn(
+        "raw_batch", F.when(empty, of_empty).otherwise(F.coalesce("raw_batch", never)).cast("int")
+    ).drop("_upto", "_before", "_start", "_past", "_starts", "_pasts")
 
 
 def pack_by_budget(

@@ -225,3 +225,23 @@ def test_upsert_keep_last_and_append_new_only(spark):
     assert sorted(again.collect()) == sorted(merged.collect())
     kept = append_new_only(stored, batch, ["company", "id"], ["arrived"])
     assert sorted(tuple(r) for r in kept.collect()) == [("co", "a", 1, "co", 5), ("co", "b", 1, "co", 1), ("co", "c", 2, "co", 0)]
+
+
+def test_empty_texts_join_the_batch_before_them(spark):
+    models = spark.createDataFrame(
+        [("tiny", 14, 4, 100, 10, Decimal("0.01"), Decimal("0.02"))],
+        "model string, max_tokens int, max_output int, tokens_per_minute int, requests_per_minute int, "
+        "input_cost decimal(18,8), output_cost decimal(18,8)",
+    )
+    # made-up reviews; '' and '  ' have no tokens
+    texts = ["", "a b c d", "a b c d", "  ", "a b c d", "a b c d e f g h i", "", "a b c d e f g h i", ""]
+    t0 = dt.datetime(2024, 1, 1)
+    reviews = spark.createDataFrame(
+        [("co", f"r{i}", t0 + dt.timedelta(minutes=i), t) for i, t in enumerate(texts)],
+        "company string, review_id string, at timestamp, content string",
+    )
+    got = {r.review_id: (r.batch, r.status) for r in B.pack_by_budget(reviews, models, "tiny", 0, 3).collect()}
+    raw = B.greedy_batches([len(t.split()) for t in texts], 10, 0)
+    want = {f"r{i}": ((b, "ok") if 0 <= b < 3 else (None, "beyond_cap")) for i, b in enumerate(raw)}
+    assert got == want
+    assert got["r8"] == (None, "beyond_cap") and got["r0"] == (0, "ok")
