@@ -120,11 +120,12 @@ def mix(
     cap: float = 2.0,
     block_words: int = BLOCK_WORDS,
     seed: int = 17,
+    keep: tuple[str, ...] = ("doc_id",),
 ) -> tuple[DataFrame, DataFrame]:
     """The documents with their targets, and the pieces of them that the mix takes.
 
-    The first table has ``row, doc_id, source, size, source_size, target``, one row per row of
-    ``docs(doc_id, text, source)``; the second ``row, shard, slot, pass, start, words``, a run of
+    The first table has ``row, size, source_size, target`` and the struct ``document`` of the ``keep`` columns,
+    one row per row of ``docs(doc_id, text, source)``; the second ``row, shard, slot, pass, start, words``, a run of
     ``words`` words from word ``start`` of a document. Words are runs of characters
     other than ASCII white space. Null and empty texts have no words and are never taken; a
     source without words has target 0. Repeated rows count each for itself. No source gives more than ``cap``
@@ -132,7 +133,7 @@ def mix(
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    sized = docs.select("doc_id", "source", size, F.xxhash64("text").alias("print"))
+    sized = docs.select("doc_id", "source", size, F.xxhash64("text").alias("print"), F.struct(*keep).alias("document"))
     sized = persist(spark, sized.withColumn("row", F.monotonically_increasing_id()), "mixing_sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, total, cap)
     targets = persist(spark, targets, "mixing_targets")
@@ -157,7 +158,26 @@ def mix(
     known = sized.withColumn("queue", queue_of("source")).join(
         targets.select(queue_of("source").alias("queue"), "source_size", "target"), "queue"
     )
-    return known.select("row", "doc_id", "source", "size", "source_size", "target"), pieces
+    return known.select("row", "document", "size", "source_size", "target"), pieces
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The mix as documents with the columns of ``docs``: one row per document and pass over its source.
+
+    A row's text holds the words that the pass takes from the document, in their order;
+    ``n_chars`` is the length of that text. Documents of which nothing is taken are left out.
+    """
+    known, pieces = mix(docs, keep=tuple(docs.columns))
+    runs = pieces.groupBy("row", "pass").agg(
+        F.sort_array(F.collect_list(F.struct("start", "words"))).alias("runs"), F.sum("words").alias("taken")
+    )
+    words = F.regexp_extract_all("document.text", F.lit(WORD_AND_SPACE), F.lit(0))
+    parts = F.transform("runs", lambda r: F.array_join(F.slice(words, r["start"].cast("int") + 1, r["words"].cast("int")), ""))
+    text = F.when(F.col("taken") == F.col("size"), F.col("document.text")).otherwise(F.array_join(parts, ""))
+    changed = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
+    return known.join(runs, "row").withColumn("new_text", text).select(
+        [changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns]
+    )
 
 
 def mixed_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,5 +185,5 @@ def mixed_amounts(spark: SparkSession, folder: str) -> DataFrame:
     known, pieces = mix(table(spark, folder, "documents"))
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     return known.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "document.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )

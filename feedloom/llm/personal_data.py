@@ -54,15 +54,15 @@ def _matches(kind: str) -> Column:
 
 
 def scan(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Every row of ``docs`` with a row number and the raw matches of all patterns in its text, written once."""
+    """Every row of ``docs`` as ``row``, the struct ``document`` of the ``keep`` columns, and the raw matches of all patterns in its text, written once."""
     kinds = PATTERNS | {"token": TOKEN}
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), *keep, F.col("text").alias("_text"))
-    suspect = F.when(F.col("_text").rlike("[0-9@]"), F.col("_text"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("document"), "text")
+    suspect = F.when(F.col("text").rlike("[0-9@]"), F.col("text"))
     searched = rows.withColumns(
         {f"found_{k}": F.regexp_extract_all(suspect, F.lit(p), F.lit(0)) for k, p in kinds.items()}
         | {f"gaps_{k}": F.split(suspect, p, -1) for k, p in kinds.items()}
     )
-    return persist(docs.sparkSession, searched.select("row", *keep, F.concat(*map(_matches, kinds)).alias("hits")), "pii_scan")
+    return persist(docs.sparkSession, searched.select("row", "document", F.concat(*map(_matches, kinds)).alias("hits")), "pii_scan")
 
 
 def valid(kind: Column, value: Column) -> Column:
@@ -141,7 +141,7 @@ def discover(tokens: DataFrame) -> DataFrame:
 
 
 def find_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``row``, the ``keep`` columns and ``spans``, the array of all spans (start, rank, kind, end) in order.
+    """``row``, the struct ``document`` of the ``keep`` columns and ``spans``, the array of all spans (start, rank, kind, end) in order.
 
     One row per row of ``docs``; null and empty texts and texts without finds have
     an empty array. Repeated rows are searched each for itself.
@@ -158,7 +158,7 @@ def find_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFram
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets; overlapping spans become one."""
-    text = F.col("text")
+    text = F.col("document.text")
 
     def step(done: Column, span: Column) -> Column:
         cut = F.substring(text, done["at"] + 1, (span["start"] - done["at"]).cast("int"))
@@ -172,7 +172,8 @@ def redact(docs: DataFrame) -> DataFrame:
     tail = F.lit(2**31 - 1)
     clean = F.aggregate("spans", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, tail)))
     found = find_spans(docs, tuple(docs.columns))
-    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(text)).select(docs.columns)
+    changed = {"text": F.when(F.size("spans") > 0, clean).otherwise(text)}
+    return found.select([changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,5 +188,5 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     fixed = F.filter("spans", lambda s: s["kind"] != FOUND)
     return found.select(
-        "doc_id", *map(count, PATTERNS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "document.doc_id", *map(count, PATTERNS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
