@@ -172,7 +172,8 @@ def redact(docs: DataFrame) -> DataFrame:
     tail = F.lit(2**31 - 1)
     clean = F.aggregate("spans", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, tail)))
     found = find_spans(docs, tuple(docs.columns))
-    changed = {"text": F.when(F.size("spans") > 0, clean).otherwise(text)}
+    found = found.withColumn("clean", F.when(F.size("spans") > 0, clean).otherwise(text))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
     return found.select([changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
