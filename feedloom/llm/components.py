@@ -25,15 +25,19 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return persist(edges.sparkSession, linked.where("a <> b").distinct(), "star_edges")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other link."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    sums = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return sums.where("up > 1 or (up = 1 and down = 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links(a, b)``; a component is named by its smallest node."""
     a, b = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = links.where("a <> b").select(a, b).distinct()
-    edges, seen = persist(links.sparkSession, edges, "links"), None
-    while True:
+    edges = persist(links.sparkSession, links.where("a <> b").select(a, b).distinct(), "links")
+    while not _are_stars(edges):
         edges = _star(_star(edges, larger=True), larger=False)
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -11,6 +11,7 @@ groups of copies need a number of comparisons in proportion to their size.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ from feedloom.tables import table
 
 #: 36 bands of 5 values find a pair of similarity 0.8 with all but 1 in 1.6 million.
 BANDS, BAND_VALUES = 36, 5
+FIRST_BANDS = 6
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 SIGNED = "doc_id long, uid long, n long, print binary, bands array<long>"
 
@@ -106,40 +108,41 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """``uid, label`` of the classes ``(uid, n, bands)`` that are linked with others; equal labels are connected."""
     spark = docs.sparkSession
-    keys = classes.select(F.explode("bands").alias("key"), "uid", "n")
-    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    keys = classes.select(F.posexplode("bands").alias("band", "key"), "uid", "n")
+    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key")
     members = persist(spark, keys.join(persist(spark, shared, "dedup_keys"), "key"), "dedup_members")
     sets = persist(spark, shingle_sets(docs, members.select("uid").distinct(), width), "dedup_sets")
     members = members.withColumn("label", F.col("uid"))
-    labels, sample = None, 0
-    while True:
-        # Pivots: the member of the smallest label, and from the second round on a growing sample.
-        heads = members.groupBy("key").agg(
-            F.min(F.struct("label", "uid")).alias("head"), F.max("label").alias("last"), F.count("*").alias("members")
+    links = labels = None
+    for turn in itertools.count():
+        # A few bands join most copies, so that the other bands have little left to compare.
+        scope = members if turn else members.where(f"band < {FIRST_BANDS}")
+        heads = scope.groupBy("key").agg(
+            F.min(F.struct("label", "uid")).alias("head"), F.max(F.struct("label", "uid")).alias("tail"), F.count("*").alias("size")
         )
-        heads = persist(spark, heads.where("head.label <> last"), "dedup_heads")
+        heads = persist(spark, heads.where("head.label <> tail.label"), "dedup_heads")
         if heads.isEmpty():
-            break
-        chosen = (F.col("uid") == F.col("head.uid")) | (
-            F.pmod(F.xxhash64("uid", "key"), F.col("members")) < sample
-        )
-        still = members.drop("members").join(heads, "key").withColumn("pivot", chosen)
-        still = persist(spark, still.select("key", "uid", "n", "label", "pivot"), "dedup_open")
+            if turn:
+                break
+            continue
+        # Large components have small labels, so the tail is mostly a member that stands apart.
+        chosen = F.col("uid") == F.col("head.uid")
+        if turn:
+            sampled = F.pmod(F.xxhash64("uid", "key"), F.col("size")) < 4**turn
+            chosen = chosen | (F.col("uid") == F.col("tail.uid")) | sampled
+        still = scope.join(heads, "key").select("band", "key", "uid", "n", "label", chosen.alias("pivot"))
+        still = persist(spark, still, "dedup_open")
         pivots = still.where("pivot").select("key", F.col("uid").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"))
         sizes_fit = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-        pairs = still.join(persist(spark, pivots, "dedup_pivots"), "key").where((F.col("label") != F.col("other")) & sizes_fit)
+        pairs = still.join(pivots, "key").where((F.col("label") != F.col("other")) & sizes_fit)
         pairs = pairs.select(F.greatest("uid", "b").alias("a"), F.least("uid", "b").alias("b")).distinct()
-        found = persist(spark, confirm(persist(spark, pairs, "dedup_pairs"), sets, percent), "dedup_links")
-        links = found if labels is None else links.union(found)
-        labels = persist(spark, components(links), "dedup_labels")
-        moved = still.where("not pivot").drop("pivot", "label")
-        relabelled = moved.join(labels, moved["uid"] == labels["node"], "left")
-        members = persist(
-            spark,
-            relabelled.select("key", "uid", "n", F.coalesce("component", "uid").alias("label"), F.lit(0).alias("members")),
-            "dedup_members",
+        found = persist(spark, confirm(pairs, sets, percent), "dedup_links")
+        links = found if links is None else links.union(found)
+        labels = components(links)
+        rest = (still.where("not pivot") if turn else members).select("band", "key", F.col("uid").alias("node"), "n")
+        members = rest.join(labels, "node", "left").select(
+            "band", "key", F.col("node").alias("uid"), "n", F.coalesce("component", "node").alias("label")
         )
-        sample = max(4, 4 * sample)
     if labels is None:
         return spark.createDataFrame([], "uid long, label long")
     return labels.select(F.col("node").alias("uid"), F.col("component").alias("label"))
