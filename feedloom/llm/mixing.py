@@ -150,7 +150,8 @@ def mix(
     )
     opened = F.col("block") * block_words
     low = F.greatest("begin", opened)
-    joined = runs.join(draw_slots(targets, block_words, seed), ["queue", "block"])
+    # The slots grow with the corpus, though they are made from a table of a few sources.
+    joined = runs.join(draw_slots(targets, block_words, seed).hint("merge"), ["queue", "block"])
     high = F.least("end", opened + F.col("words"))
     pieces = joined.where(high > low).select(
         "row", "shard", "slot", "pass", (low - F.col("begin")).alias("start"), (high - low).alias("words")
