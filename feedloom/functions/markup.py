@@ -19,6 +19,8 @@ NOT_FOUND_MARKERS = ("Page not found", "404 Not Found")
 EMAIL = r"\b[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+\.[A-Za-z|]{2,}(?![\d.])\b"
 # Quoted tel: targets, without leading '+' signs.
 TEL = r'"tel:\+*([()\-0-9 ]+)"'
+# The same with one '+', which marks an international number.
+TEL_SIGNED = r'"tel:\+*?(\+?[()\-0-9 ]+)"'
 # 3-3-4 digit numbers with optional +1 and 1 prefixes and parentheses.
 PHONE = r"(?:\+1\s?)?(?:1[\s-]?)?\(?\d{3}\)?[\s-]\d{3}[\s-]\d{4}"
 MAILTO = r'href="mailto:([^"]*)"'
@@ -69,7 +71,7 @@ def attribute_before_class(c, tag: str, cls: str, attr: str) -> Column:
 
 def list_block(c, cls: str) -> Column:
     """Inner markup of the first ``<ul class="cls">`` list, one nested list allowed."""
-    inner = r"(?:(?!</?ul\b).|<ul\b[^>]*>(?:(?!</?ul\b).)*</ul>)*"
+    inner = r"(?:[^<]++|<(?!/?ul\b)|<ul\b[^>]*>(?:[^<]++|<(?!/?ul\b))*+</ul>)*+"
     return first_match(c, f'(?s)<ul\\b[^>]*\\bclass="{cls}"[^>]*>({inner})</ul>')
 
 

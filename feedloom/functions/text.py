@@ -29,10 +29,14 @@ NON_ASCII_CLASS = r"[^\x{00}-\x{7F}]"
 # entity decoding. The mention class is the project's own: letters, the
 # digits 0 and 9 and the en dash. The URL class holds the range '$' to '_'.
 MENTION = "@[A-Za-z09–]+"
-URL = r"https?://(?:[a-zA-Z0-9$-_@.&+!*(),]|%[0-9a-fA-F][0-9a-fA-F])+"
+URL = r"https?://[a-zA-Z0-9$-_@.&+!*(),]+"
 MD_LINK = r"\[(.*?)\]\((.*?)\)"
 
 
+# Entities that browsers also read without their semicolon.
+UNCLOSED_ENTITY = "&(amp|lt|gt|quot|nbsp)(?!;)"
+
+
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -44,7 +48,7 @@ def decode_entities(c) -> Column:
         "java_method",
         F.lit("org.apache.commons.text.StringEscapeUtils"),
         F.lit("unescapeHtml4"),
-        c,
+        F.regexp_replace(F.regexp_replace(c, UNCLOSED_ENTITY, "&$1;"), "&apos;", "'"),
     )
     return F.when(c.contains("&"), decoded).otherwise(c)
 
@@ -95,7 +99,8 @@ def truncate_tokens(c, k: int) -> Column:
     k = max(0, int(k))
     if k == 0:
         return F.when(c.isNotNull(), F.lit(""))
-    prefix = F.regexp_extract(c, f"^(?:[{WS}]*(?:{TOKEN})){{{k}}}", 0)
+    spaced = F.regexp_extract_all(c, F.lit(f"[{WS}]*(?:{TOKEN})"), F.lit(0))
+    prefix = F.array_join(F.slice(spaced, 1, k), "")
     return F.when(token_count(c) <= k, c).otherwise(prefix)
 
 

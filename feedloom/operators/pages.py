@@ -45,10 +45,10 @@ def nav_links(pages: DataFrame, container: str = "nav") -> DataFrame:
     ).select("page_id", (F.col("pos") + 1).cast("int").alias("position"), "href")
 
 
-def review_cards(review_pages: DataFrame, sel: dict = REVIEW_CARD) -> DataFrame:
+def review_cards(review_pages: DataFrame, sel: dict = REVIEW_CARD, markers=M.NOT_FOUND_MARKERS) -> DataFrame:
     """One row per review card of each found page; absent fields are NULL."""
     cards = M.all_matches("html", f'(?s)<article\\b[^>]*\\bclass="{sel["card"]}"[^>]*>(.*?)</article>')
-    exploded = drop_missing_pages(review_pages).select(
+    exploded = drop_missing_pages(review_pages, markers).select(
         "page_key", "domain", "page_no", "fetched_at", F.posexplode(cards).alias("pos", "c")
     )
     c = F.col("c")
@@ -139,6 +139,19 @@ def resolve_href(base, href) -> F.Column:
     )
 
 
+def path_segments(path) -> F.Column:
+    """The non-empty segments of a URL path after '.' and '..' are resolved."""
+
+    def step(done, segment):
+        return (
+            F.when(segment == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+            .when((segment == ".") | (segment == ""), done)
+            .otherwise(F.concat(done, F.array(segment)))
+        )
+
+    return F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step)
+
+
 def first_level_links(web_pages: DataFrame) -> DataFrame:
     """Same-site links one path segment deep from each home page (tier 3)."""
     home = web_pages.where(F.col("tier") == 3)
@@ -150,7 +163,7 @@ def first_level_links(web_pages: DataFrame) -> DataFrame:
         F.regexp_replace(F.lower(F.regexp_extract("url", URL_PARTS, 2)), r"^www\.", "").alias("page_host"),
         F.regexp_extract(full, URL_PARTS, 1).alias("scheme"),
         F.regexp_replace(F.lower(F.regexp_extract(full, URL_PARTS, 2)), r"^www\.", "").alias("host"),
-        F.filter(F.split(F.regexp_extract(full, URL_PARTS, 3), "/"), lambda s: s != "").alias("segs"),
+        path_segments(F.regexp_extract(full, URL_PARTS, 3)).alias("segs"),
     )
     return (
         parts.where((F.col("host") == F.col("page_host")) & (F.col("host") != "") & (F.size("segs") == 1))

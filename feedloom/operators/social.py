@@ -17,7 +17,7 @@ HISTORY_COLUMNS = [
 
 def epoch_seconds_ts(c) -> F.Column:
     """Epoch seconds (double, fraction kept to the microsecond) as a timestamp."""
-    return F.timestamp_micros(F.round(F.col(c) * F.lit(1000000)).cast("bigint"))
+    return F.timestamp_micros(F.round(F.col(c) * F.lit(1000000)).try_cast("bigint"))
 
 
 def accepted(raw: DataFrame) -> F.Column:
@@ -74,7 +74,7 @@ def search_bookmarks(sites: DataFrame, raw: DataFrame, direction: str = "newest"
     now_col = utc_instant(now) if now is not None else F.current_timestamp()
     terms = search_terms(sites)
     seen = (
-        raw.where(F.col("created_utc").isNotNull() & ~F.isnan("created_utc"))
+        raw.where(~F.isnan("created_utc") & (F.abs("created_utc") < float("inf")))
         .groupBy("company", F.col("search_term").alias("term"))
         .agg(F.max("created_utc").alias("hi"), F.min("created_utc").alias("lo"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.session import work_path
 
@@ -47,8 +48,11 @@ def persist(
     """Write ``df`` to a new folder for this run and return the table read back.
 
     Reading back cuts the lineage, so later steps and retries never recompute
-    (or re-pay for) what was written.
+    (or re-pay for) what was written. Folder names can't tell '' from NULL, so
+    partitions are named by copies of their columns and the columns stay in the files.
     """
     path = work_path(spark, name)
-    write_parquet(df, path, partition_by, spread_by=spread_by)
-    return spark.read.parquet(path)
+    folders = {f"in_{c}": c for c in partition_by or ()}
+    copied = df.withColumns({k: F.col(c) for k, c in folders.items()})
+    write_parquet(copied, path, list(folders), spread_by=spread_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -143,7 +143,10 @@ def write_feedback_csv(feedback: DataFrame, path: str) -> None:
 
 
 def read_feedback_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    """The exported table; the entity comes from its folder's name as text, whatever it looks like."""
+    plain = spark.read.options(**CSV_OPTIONS).csv(path).schema
+    schema = Ty.StructType([Ty.StructField(f.name, Ty.StringType()) for f in plain.fields])
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
 def export_feedback_csv(spark: SparkSession, base: str) -> DataFrame:

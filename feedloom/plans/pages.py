@@ -148,9 +148,10 @@ def collect_reviews(spark: SparkSession, review_pages: DataFrame, stored: DataFr
     quarantine table, and the first sighting of each id wins. Returns the
     stored table after the insert.
     """
-    not_found = M.is_missing_page("html", ("Page not found",))
+    markers = ("Page not found",)
+    not_found = M.is_missing_page("html", markers)
     persist(spark, review_pages.groupBy("domain").agg(F.count_if(not_found).alias("not_found_pages")), "review_not_found")
-    cards = P.review_cards(review_pages.where(~not_found))
+    cards = P.review_cards(review_pages, markers=markers)
     persist(spark, cards.where(F.col("review_id").isNull()), "review_quarantine")
     # The first sighting per review: a grouped min, partial before the shuffle.
     first = first_per_key(cards.where(F.col("review_id").isNotNull()), ["domain", "review_id"], ["fetched_at", "page_key", "card"])
@@ -177,7 +178,9 @@ def discovery_lists(web_pages: DataFrame) -> DataFrame:
     return P.drop_missing_pages(web_pages).select(
         *C.EVIDENCE_KEY,
         F.concat(M.all_matches(html, M.EMAIL, 0), M.all_matches(html, M.MAILTO, 1)).alias("email"),
-        F.transform(P.phone_strings(html), lambda x: e164(x)).alias("phone"),
+        F.transform(
+            F.concat(M.all_matches(html, M.TEL_SIGNED), M.all_matches(html, M.PHONE, 0)), lambda x: e164(x)
+        ).alias("phone"),
         F.concat(
             F.when(tier == 1, F.array(prof["address"])).otherwise(empty),
             F.when(tier == 2, lst["addresses"]).otherwise(empty),

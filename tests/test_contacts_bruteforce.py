@@ -112,7 +112,8 @@ def discovery_rows(scale):
     ev = {}
     for p in found(web):
         emails = set(EMAIL.findall(p.html)) | set(MAILTO.findall(p.html))
-        phones = {e164(v) for v in TEL.findall(p.html) + PHONE.findall(p.html)}
+        # An international number keeps the '+' of its link.
+        phones = {e164(v) for v in re.findall(r'"tel:([+()\-0-9 ]+)"', p.html) + PHONE.findall(p.html)}
         addresses = ([prof.get(p.page_id)] if p.tier == 1 else []) + list(lst.get(p.page_id, ()))
         ev[p.page_id] = {
             "email": {v for v in emails if v.strip(" ")},
