@@ -23,7 +23,7 @@ from feedloom.tables import table
 BUCKETS, DIM = 2**17, 12
 NGRAMS = (3, 4)
 #: Labelled texts of each label that the model is fitted on at most.
-PER_LABEL = 2_500
+PER_LABEL = 1_200
 STEPS, BATCH, RATE = 1_000, 64, 0.02
 
 
@@ -55,7 +55,7 @@ def features(text: str, rows: WordMemo, numbers: WordMemo) -> tuple[np.ndarray,
     ids = np.concatenate([*units, pairs])
     weights = np.concatenate([np.repeat(1 / sizes, sizes), np.ones(len(pairs))]) / (len(words) + len(pairs))
     kept, place = np.unique(ids, return_inverse=True)
-    return kept, np.bincount(place, weights)
+    return kept.astype("i4"), np.bincount(place, weights).astype("f4")
 
 
 def train(sample: pd.DataFrame) -> tuple[np.ndarray, float]:
@@ -68,7 +68,7 @@ def train(sample: pd.DataFrame) -> tuple[np.ndarray, float]:
     if len(set(labels)) < 2:
         return np.zeros(BUCKETS, "f4"), 4.0 * (2 * float(labels.mean()) - 1) if len(labels) else 0.0
     rng = np.random.default_rng(5)
-    rows = WordMemo(lambda w: np.array(word_rows(w)))
+    rows = WordMemo(lambda w: np.array(word_rows(w), "i4"))
     docs = [features(t, rows, WordMemo(word_number)) for t in sample["text"]]
     vectors = rng.normal(0, 0.1, (BUCKETS, DIM))
     layer, bias = rng.normal(0, 0.1, (DIM, 2)), np.zeros(2)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +26,7 @@ from feedloom.tables import table
 
 BUCKETS = 2**18
 #: Labelled texts of each label that the model is fitted on at most.
-PER_LABEL = 3_000
+PER_LABEL = 1_500
 #: Documents that a word or beginning must occur in to label tokens.
 LEAST_DOCS = 4
 SEGMENT, STEPS = 40, 80
@@ -47,17 +47,20 @@ def rows_of(word: bytes) -> list[int]:
     return [zlib.crc32(f) % BUCKETS for f in [*forms(word), b"s" + text[-3:].encode()]]
 
 
-def toxic_forms(texts: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
+def toxic_forms(toxic: list[str], others: list[str]) -> set[bytes]:
     """A small set of forms that covers the toxic texts and occurs in no other text."""
-    inside, outside = defaultdict(set), set()
-    for k, words in enumerate(texts):
-        found = {f for w in set(words) for f in forms(w)}
-        if toxic[k]:
-            for f in found:
-                inside[f].add(k)
-        else:
-            outside |= found
-    heap = [(-len(docs), f) for f, docs in inside.items() if f not in outside and len(docs) >= LEAST_DOCS]
+
+    def found(text: str) -> set[bytes]:
+        return {f for w in set(text.encode().split()) for f in forms(w)}
+
+    outside = set().union(*map(found, others))
+    counts = Counter(f for text in toxic for f in found(text) if f not in outside)
+    inside = {f: set() for f, n in counts.items() if n >= LEAST_DOCS}
+    del outside, counts
+    for k, text in enumerate(toxic):
+        for f in found(text) & inside.keys():
+            inside[f].add(k)
+    heap = [(-len(docs), f) for f, docs in inside.items()]
     heapq.heapify(heap)
     chosen, covered = set(), set()
     while heap:
@@ -108,28 +111,30 @@ def train(sample: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     The segments without toxic words that take part are three times as many as those with.
     A sample without toxic words gives a model that finds nothing.
     """
-    texts = [t.encode().split() for t in sample["text"]]
-    chosen = toxic_forms(texts, sample["label"].to_numpy() == 1)
+    is_toxic = sample["label"] == 1
+    chosen = toxic_forms(list(sample["text"][is_toxic]), list(sample["text"][~is_toxic]))
     steps = np.array([[0.0, -4.0], [0.0, -1.0]])
-    marks = WordMemo(lambda w: not chosen.isdisjoint(forms(w)))
+    # Words are numbered, and their features kept once per different word.
+    number: dict[bytes, int] = {}
+    texts = [np.array([number.setdefault(w, len(number)) for w in t.encode().split()], "i4") for t in sample["text"]]
+    marked = np.array([not chosen.isdisjoint(forms(w)) for w in number], bool)
     parts = [words[k : k + SEGMENT] for words in texts for k in range(0, len(words), SEGMENT)]
-    hit = np.array([any(map(marks.__getitem__, p)) for p in parts], bool)
+    hit = np.array([marked[p].any() for p in parts], bool)
     weights = np.zeros(BUCKETS)
     if not hit.any():
-        weights -= 2
-        return weights.astype("f4"), steps
+        return np.append(weights, -9.0).astype("f4"), steps
     clean = np.random.default_rng(3).permutation(np.flatnonzero(~hit))[: 3 * hit.sum()]
     parts = [parts[k] for k in [*np.flatnonzero(hit), *clean]]
-    words = [w for p in parts for w in p]
-    truth = np.array([marks[w] for w in words], "f8")
-    lengths = np.array([len(p) for p in parts])
-    units = [rows_of(w) for w in words]
-    owner, unit = np.repeat(np.arange(len(words)), [len(u) for u in units]), np.concatenate(units)
+    words, lengths = np.concatenate(parts), np.array([len(p) for p in parts])
+    truth = marked[words].astype("f8")
+    used = set(words.tolist())
+    units = [rows_of(w) if k in used else [] for w, k in number.items()]
+    owner, unit = np.repeat(np.arange(len(units)), [len(u) for u in units]), np.array([r for u in units for r in u])
     squares, bias, bias_square = np.full(BUCKETS, 1e-6), -3.0, 1e-6
     for _ in range(STEPS):
-        scores = np.bincount(owner, weights[unit], len(words)) + bias
+        scores = np.bincount(owner, weights[unit], len(units))[words] + bias
         missing = truth - marginals(scores, lengths, steps)
-        slope = np.bincount(unit, missing[owner], BUCKETS) - 0.02 * weights
+        slope = np.bincount(unit, np.bincount(words, missing, len(units))[owner], BUCKETS) - 0.02 * weights
         squares += slope**2
         weights += 0.5 * slope / np.sqrt(squares)
         bias_square += missing.sum() ** 2
@@ -153,7 +158,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         plain = weights[:BUCKETS].tolist()
-        bias = float(weights[BUCKETS]) if len(weights) > BUCKETS else 0.0
+        bias = float(weights[BUCKETS])
         worths = WordMemo(lambda w: bias + sum(map(plain.__getitem__, rows_of(w))))
         for batch in batches:
             for at in range(0, len(batch), 2_000):
