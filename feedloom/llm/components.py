@@ -41,3 +41,18 @@ def components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = _star(_star(edges, larger=True), larger=False)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+
+
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels(node, component)`` after ``links(a, b)`` have joined some of the components.
+
+    Only the components that the links touch are worked on, so later links cost little.
+    Nodes without a label so far are components of their own.
+    """
+    a, b = (labels.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab")
+    ends = links.join(a, "a", "left").join(b, "b", "left")
+    moved = components(ends.select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")))
+    every = labels.union(moved.select("node", F.col("node").alias("component"))).dropDuplicates(["node"])
+    moved = moved.select(F.col("node").alias("component"), F.col("component").alias("joins"))
+    out = every.join(moved, "component", "left").select("node", F.coalesce("joins", "component").alias("component"))
+    return persist(labels.sparkSession, out, "labels")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.components import components
+from feedloom.llm.components import joined
 from feedloom.llm.words import shingles, word_hashes
 from feedloom.plans._io import persist
 from feedloom.tables import table
@@ -113,7 +113,7 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
     members = persist(spark, keys.join(persist(spark, shared, "dedup_keys"), "key"), "dedup_members")
     sets = persist(spark, shingle_sets(docs, members.select("uid").distinct(), width), "dedup_sets")
     members = members.withColumn("label", F.col("uid"))
-    links = labels = None
+    labels = spark.createDataFrame([], "node long, component long")
     for turn in itertools.count():
         # A few bands join most copies, so that the other bands have little left to compare.
         scope = members if turn else members.where(f"band < {FIRST_BANDS}")
@@ -137,14 +137,13 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
         pairs = still.join(pivots, "key").where((F.col("label") != F.col("other")) & sizes_fit)
         pairs = pairs.select(F.greatest("uid", "b").alias("a"), F.least("uid", "b").alias("b")).distinct()
         found = persist(spark, confirm(pairs, sets, percent), "dedup_links")
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        rest = (still.where("not pivot") if turn else members).select("band", "key", F.col("uid").alias("node"), "n")
-        members = rest.join(labels, "node", "left").select(
-            "band", "key", F.col("node").alias("uid"), "n", F.coalesce("component", "node").alias("label")
+        members = still.where("not pivot") if turn else members
+        if found.isEmpty():
+            continue
+        labels = joined(labels, found)
+        members = members.drop("label").join(labels.withColumnRenamed("node", "uid"), "uid", "left").select(
+            "band", "key", "uid", "n", F.coalesce("component", "uid").alias("label")
         )
-    if labels is None:
-        return spark.createDataFrame([], "uid long, label long")
     return labels.select(F.col("node").alias("uid"), F.col("component").alias("label"))
 
 
