@@ -4,9 +4,10 @@ Every permutation of the shingles gives two signature values, the smallest and
 the largest, so a signature takes half the hash evaluations of min-hashing.
 Bands of values put similar documents into common buckets. Candidates are
 confirmed on their full shingle sets. A bucket is closed when all its members
-are in one component or have been compared: in each round a few pivots of every open bucket are
-compared with the members of other components, then leave it, so that large
-groups of copies need a number of comparisons in proportion to their size.
+are in one component or have been compared: in each round a few pivots of every open
+bucket, from outside its largest component, are compared with the members of other
+components, then leave it, so that large groups of copies need a number of
+comparisons in proportion to their size.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from feedloom.tables import table
 #: 36 bands of 5 values find a pair of similarity 0.8 with all but 1 in 1.6 million.
 BANDS, BAND_VALUES = 36, 5
 FIRST_BANDS = 6
+#: Steps in which the share of members that are pivots is set.
+PARTS = 1_000_003
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 SIGNED = "doc_id long, uid long, n long, print binary, bands array<long>"
 
@@ -117,19 +120,19 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
     for turn in itertools.count():
         # A few bands join most copies, so that the other bands have little left to compare.
         scope = members if turn else members.where(f"band < {FIRST_BANDS}")
-        heads = scope.groupBy("key").agg(
-            F.min(F.struct("label", "uid")).alias("head"), F.max(F.struct("label", "uid")).alias("tail"), F.count("*").alias("size")
-        )
-        heads = persist(spark, heads.where("head.label <> tail.label"), "dedup_heads")
+        parts = scope.groupBy("key", "label").agg(F.min("uid").alias("uid"), F.count("*").alias("size"))
+        heads = parts.groupBy("key").agg(F.max(F.struct("size", "label", "uid")).alias("main"), F.sum("size").alias("size"))
+        heads = persist(spark, heads.where("size > main.size"), "dedup_heads")
         if heads.isEmpty():
             if turn:
                 break
             continue
-        # Large components have small labels, so the tail is mostly a member that stands apart.
-        chosen = F.col("uid") == F.col("head.uid")
+        # A pair from two components has an end outside the bucket's main one, so only such ends need to be pivots.
+        # Buckets with the same members pick the same ones.
+        chosen = F.col("uid") == F.col("main.uid")
         if turn:
-            sampled = F.pmod(F.xxhash64("uid", "key"), F.col("size")) < 4**turn
-            chosen = chosen | (F.col("uid") == F.col("tail.uid")) | sampled
+            part = F.pmod(F.xxhash64("uid"), F.lit(PARTS)) * (F.col("size") - F.col("main.size")) < PARTS * 16**turn
+            chosen = chosen | ((F.col("label") != F.col("main.label")) & part)
         still = scope.join(heads, "key").select("band", "key", "uid", "n", "label", chosen.alias("pivot"))
         still = persist(spark, still, "dedup_open")
         pivots = still.where("pivot").select("key", F.col("uid").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"))
