@@ -3,8 +3,7 @@
 Every permutation of the shingles gives two signature values, the smallest and
 the largest, so a signature takes half the hash evaluations of min-hashing.
 Bands of values put similar documents into common buckets. Candidates are
-confirmed on their full shingle sets. Texts that the bands leave open are then
-grouped by their rarest shingles. A bucket is closed when all its members
+confirmed on their full shingle sets. A bucket is closed when all its members
 are in one component or have been compared: in each round a few pivots of every open
 bucket, from outside its largest component, are compared with the members of other
 components, then leave it, so that large groups of copies need a number of
@@ -32,8 +31,6 @@ BANDS, BAND_VALUES = 36, 5
 FIRST_BANDS = 6
 #: Steps in which the share of members that are pivots is set.
 PARTS = 1_000_003
-#: Size of the table of shingle counts, 4 MB whatever the input.
-COUNT_BITS = 20
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 SIGNED = "doc_id long, uid long, n long, print binary, bands array<long>"
 
@@ -111,38 +108,6 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(run, "a long, b long")
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``uid, key`` for the rarest shingles of each set.
-
-    Two sets that share ``percent`` in 100 of their union have one of these in common,
-    in whatever order all sets are sorted. Here it is by counts in a table of fixed
-    size, so that passages of many documents come last and rarely bring texts together.
-    """
-    shift = np.uint64(64 - COUNT_BITS)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << COUNT_BITS, "i8")
-        for batch in batches:
-            for s in batch["shingles"]:
-                np.add.at(total, np.frombuffer(s, "u8") >> shift, 1)
-        slots = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slots.astype("i4"), "n": total[slots]})
-
-    found = sets.select("shingles").mapInPandas(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNT_BITS, "u4")
-    counts[found["slot"]] = np.minimum(found["n"], 2**32 - 1)
-
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for uid_, s in zip(batch["uid"], batch["shingles"]):
-                s = np.frombuffer(s, "u8")
-                kept = len(s) + percent * len(s) // -100 + 1
-                rare = s[np.lexsort((s, counts[s >> shift]))[:kept]]
-                yield pd.DataFrame({"uid": uid_, "key": rare.view("i8")})
-
-    return sets.select("uid", "shingles").mapInPandas(pick, "uid long, key long")
-
-
 def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """``uid, label`` of the classes ``(uid, n, bands)`` that are linked with others; equal labels are connected."""
     spark = docs.sparkSession
@@ -162,12 +127,11 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
             if turn:
                 break
             continue
-        # The first two turns bring most copies together by one pivot a bucket.
         # A pair from two components has an end outside the bucket's main one, so only such ends need to be pivots.
         # Buckets with the same members pick the same ones.
         chosen = F.col("uid") == F.col("main.uid")
-        if turn > 1:
-            part = F.pmod(F.xxhash64("uid"), F.lit(PARTS)) * (F.col("size") - F.col("main.size")) < PARTS * 16 ** (turn - 1)
+        if turn:
+            part = F.pmod(F.xxhash64("uid"), F.lit(PARTS)) * (F.col("size") - F.col("main.size")) < PARTS * 16**turn
             chosen = chosen | ((F.col("label") != F.col("main.label")) & part)
         still = scope.join(heads, "key").select("band", "key", "uid", "n", "label", chosen.alias("pivot"))
         still = persist(spark, still, "dedup_open")
@@ -177,15 +141,12 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
         pairs = pairs.select(F.greatest("uid", "b").alias("a"), F.least("uid", "b").alias("b")).distinct()
         found = persist(spark, confirm(pairs, sets, percent), "dedup_links")
         members = still.where("not pivot") if turn else members
-        if not found.isEmpty():
-            labels = joined(labels, found)
-            members = members.drop("label").join(labels.withColumnRenamed("node", "uid"), "uid", "left")
-            members = members.select("band", "key", "uid", "n", F.coalesce("component", "uid").alias("label"))
-        if turn == 1:
-            # What is left often shares passages only; rare shingles tell such texts apart.
-            left = persist(spark, members.select("band", "uid", "n", "label").dropDuplicates(["uid"]), "dedup_left")
-            keys = rare_shingles(sets.join(left, "uid", "left_semi"), percent)
-            members = persist(spark, keys.join(left, "uid").select("band", "key", "uid", "n", "label"), "dedup_members")
+        if found.isEmpty():
+            continue
+        labels = joined(labels, found)
+        members = members.drop("label").join(labels.withColumnRenamed("node", "uid"), "uid", "left").select(
+            "band", "key", "uid", "n", F.coalesce("component", "uid").alias("label")
+        )
     return labels.select(F.col("node").alias("uid"), F.col("component").alias("label"))
 
 
