@@ -2,8 +2,8 @@
 
 Every permutation of the shingles gives two signature values, the smallest and
 the largest, so a signature takes half the hash evaluations of min-hashing.
-Bands of values put similar documents into common buckets. Candidates are
-confirmed on their full shingle sets. A bucket is closed when all its members
+Bands of values put similar documents into common buckets. Candidates that a sketch
+of their sets does not rule out are confirmed on their full shingle sets. A bucket is closed when all its members
 are in one component or have been compared: in each round a few pivots of every open
 bucket, from outside its largest component, are compared with the members of other
 components, then leave it, so that large groups of copies need a number of
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import joined
@@ -29,6 +29,8 @@ from feedloom.tables import table
 #: 36 bands of 5 values find a pair of similarity 0.8 with all but 1 in 1.6 million.
 BANDS, BAND_VALUES = 36, 5
 FIRST_BANDS = 6
+#: Bits of a set's parity sketch; enough to tell texts of up to about 2,000 words apart.
+PARITY_BITS = 1024
 #: Steps in which the share of members that are pivots is set.
 PARTS = 1_000_003
 PERMUTATIONS = BANDS * BAND_VALUES // 2
@@ -79,18 +81,38 @@ def uid():
     return F.xxhash64("doc_id", "text").alias("uid")
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """For each part of the hash range, whether the set has an odd number of shingles there, 64 parts to an integer."""
+    counts = np.bincount((found % np.uint64(PARITY_BITS)).astype("i8"), minlength=PARITY_BITS)
+    return np.packbits(counts.astype("u1") & 1).view("i8")
+
+
 def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The full shingle sets of the rows named in ``wanted(uid)``."""
+    """The full shingle sets of the rows named in ``wanted(uid)``, with their parity sketches."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = word_hashes()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
-                yield part.assign(shingles=[shingles(t, width, hashes).tobytes() for t in part.pop("text")])
+                sets = [shingles(t, width, hashes) for t in part.pop("text")]
+                yield part.assign(shingles=[s.tobytes() for s in sets], parity=[parities(s) for s in sets])
 
     rows = docs.select(uid(), "text").join(wanted, "uid", "left_semi")
-    return rows.mapInPandas(run, "uid long, shingles binary").dropDuplicates(["uid"])
+    return rows.mapInPandas(run, "uid long, shingles binary, parity array<long>").dropDuplicates(["uid"])
+
+
+def may_be_linked(percent: int) -> Column:
+    """Whether sets of sizes ``n`` and ``m`` can share ``percent`` in 100 of their union.
+
+    A part of the hash range where one set has an odd number of shingles and the other an
+    even one holds at least one that only one of them has. So the parts in which the
+    sketches differ are a lower bound of the difference, and no link is lost.
+    """
+    sizes_fit = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
+    differing = F.zip_with("parity", "other_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    least = F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
+    return sizes_fit & ((100 + percent) * least <= (100 - percent) * (F.col("n") + F.col("m")))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -134,13 +156,14 @@ def link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int)
             part = F.pmod(F.xxhash64("uid"), F.lit(PARTS)) * (F.col("size") - F.col("main.size")) < PARTS * 16**turn
             chosen = chosen | ((F.col("label") != F.col("main.label")) & part)
         still = scope.join(heads, "key").select("band", "key", "uid", "n", "label", chosen.alias("pivot"))
-        still = persist(spark, still, "dedup_open")
-        pivots = still.where("pivot").select("key", F.col("uid").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"))
-        sizes_fit = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")
-        pairs = still.join(pivots, "key").where((F.col("label") != F.col("other")) & sizes_fit)
+        still = persist(spark, still.join(sets.select("uid", "parity"), "uid"), "dedup_open")
+        pivots = still.where("pivot").select(
+            "key", F.col("uid").alias("b"), F.col("n").alias("m"), F.col("label").alias("other"), F.col("parity").alias("other_parity")
+        )
+        pairs = still.join(pivots, "key").where((F.col("label") != F.col("other")) & may_be_linked(percent))
         pairs = pairs.select(F.greatest("uid", "b").alias("a"), F.least("uid", "b").alias("b")).distinct()
         found = persist(spark, confirm(pairs, sets, percent), "dedup_links")
-        members = still.where("not pivot") if turn else members
+        members = still.where("not pivot").drop("parity") if turn else members
         if found.isEmpty():
             continue
         labels = joined(labels, found)

@@ -126,6 +126,14 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(4)
+    for size in (1, 30, 400, 5_000):
+        x, y = (rng.integers(0, 2 * size, size).astype("u8") * np.uint64(0x9E3779B97F4A7C15) for _ in "xy")
+        apart = near_duplicates.parities(np.unique(x)) ^ near_duplicates.parities(np.unique(y))
+        assert sum(int(word).bit_count() for word in apart.view("u8")) <= len(np.setxor1d(x, y))
+
+
 def test_top_k_with_ties(spark):
     rng = np.random.default_rng(1)
     x = np.concatenate([rng.integers(-9, 9, (300, 6)), np.ones((60, 6), "i8")])
