@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.text import combine_title_body, has_text, token_count
 from feedloom.operators.budget import assign_batches
+from feedloom.operators.numbering import keyed_running
 from feedloom.operators.social import latest_social
 
 Answer = tuple  # (output, status, prompt_tokens, completion_tokens)
@@ -66,7 +67,7 @@ class RuleModel:
     """Deterministic stand-in for a chat model.
 
     Labels are True for texts of at least ``min_words`` words; summaries are
-    the first sentence of the prompt's texts with every aspect found from
+    the first words of the prompt's texts with every aspect found from
     fixed word lists; keyword answers list the summary's words by those lists.
     """
 
@@ -84,7 +85,7 @@ class RuleModel:
             return f"Positive: {fmt(pos)}\nNeutral: {fmt(neu)}\nNegative: {fmt(neg)}"
         if head.startswith("Summarise") or head.startswith("Previous summary"):
             words = [w.lower() for w in _WORD.findall(body)]
-            first = body.strip().split(".")[0]
+            first = " ".join(body.strip('[]" \n').split(".")[0].split()[:30])
             answer = {
                 "summary": first,
                 "positive_aspects": sorted({w for w in words if w in _POS}),
@@ -237,40 +238,50 @@ def summarize_batches(packed: DataFrame, model: ModelFn, caller: Caller | None =
     return ask(batch_prompts(packed), "prompt", model, caller)
 
 
-def summarize_with_aspects(packed: DataFrame, model: ModelFn) -> DataFrame:
-    """One summary with aspects per company: batch answers merged (see :func:`merge_batch_summaries`)."""
-    return merge_batch_summaries(summarize_batches(packed, model), model)
+def merge_batch_summaries(calls: DataFrame, model: ModelFn, budget: int, caller: Caller | None = None) -> DataFrame:
+    """One summary per company from the answers to its batches.
 
-
-def merge_batch_summaries(calls: DataFrame, model: ModelFn, caller: Caller | None = None) -> DataFrame:
-    """Merge the batch answers per company.
-
-    The aspect lists are united; the summaries of a company with several
-    batches are summarised once more, a company with one batch keeps its
-    answer. Every batch is paid for once and all answers are used. Callers
-    that pay for calls write ``calls`` first, so a recomputed partition
-    never calls the model again.
+    The aspect lists are united. The summaries of a company are packed into
+    prompts within ``budget`` and summarised again, in rounds, until one is
+    left. Tokens are those of all calls, and ``failed_calls`` counts the
+    answers that could not be used. Callers that pay for calls write
+    ``calls`` first; later answers are checkpointed, so a recomputed
+    partition never calls the model again.
     """
-    parsed = parse_summary_output(calls, "output").where(F.col("status") == "ok")
-    merged = parsed.groupBy("company").agg(
-        F.array_sort(F.collect_list(F.struct("batch", "summary"))).alias("s"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("positive")))).alias("positive_aspects"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("negative")))).alias("negative_aspects"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("neutral")))).alias("neutral_aspects"),
+    parsed = parse_summary_output(calls, "output").withColumn("usable", F.col("parsed") & (F.col("status") == "ok"))
+    used = [F.when(F.col("usable"), F.col(kind)) for kind in ("positive", "negative", "neutral")]
+    aspects = parsed.groupBy("company").agg(
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(f"{kind}_aspects")
+          for c, kind in zip(used, ("positive", "negative", "neutral"))]
+    )
+    asked = ["company", "batch", "summary", "usable", "prompt_tokens", "completion_tokens"]
+    every = answers = parsed.select(asked)
+    single, before = None, None
+    while True:
+        left = answers.where("usable")
+        counts = left.groupBy("company").agg(F.count("*").alias("n"))
+        one = left.join(counts.where("n = 1"), "company", "left_semi").select("company", "summary")
+        single = one if single is None else single.union(one)
+        several = left.join(counts.where("n > 1"), "company", "left_semi")
+        n = several.count()
+        if not n:
+            break
+        if before is not None and n >= before:
+            raise RuntimeError(f"{n} summaries are too long to be merged within {budget} tokens")
+        before = n
+        texts = several.select("company", F.col("batch").alias("item_id"), F.lit(0).alias("created_at"), F.col("summary").alias("text"))
+        again = parse_summary_output(summarize_batches(pack_texts(texts, budget), model, caller), "output")
+        answers = again.withColumn("usable", F.col("parsed") & (F.col("status") == "ok")).select(asked).checkpoint()
+        every = every.union(answers)
+    spent = every.groupBy("company").agg(
         F.sum("prompt_tokens").alias("prompt_tokens"),
         F.sum("completion_tokens").alias("completion_tokens"),
+        F.count_if(~F.col("usable")).alias("failed_calls"),
     )
-    single = merged.where(F.size("s") == 1).withColumn("summary", F.col("s")[0]["summary"])
-    multi = merged.where(F.size("s") > 1).withColumn(
-        "_prompt", fill_template(SUMMARY_PROMPT, company=F.col("company"), texts=F.to_json(F.col("s.summary")))
+    return aspects.join(single, "company", "left").join(spent, "company").select(
+        "company", "summary", "positive_aspects", "negative_aspects", "neutral_aspects",
+        "prompt_tokens", "completion_tokens", "failed_calls",
     )
-    again = ask(multi.drop("prompt_tokens", "completion_tokens"), "_prompt", model, caller)
-    again = parse_summary_output(again, "output").select(
-        "company", "s", "positive_aspects", "negative_aspects", "neutral_aspects",
-        F.col("summary"), "prompt_tokens", "completion_tokens",
-    )
-    cols = ["company", "summary", "positive_aspects", "negative_aspects", "neutral_aspects", "prompt_tokens", "completion_tokens"]
-    return single.select(*cols).unionByName(again.select(*cols))
 
 
 def strip_fence(c) -> F.Column:
@@ -393,8 +404,26 @@ def keywords_from_summaries(
     return ask(prompted, "_prompt", model, caller).drop("_prompt")
 
 
-def pack_texts(df: DataFrame, budget: int, overhead: int = 7, max_rounds: int = 100) -> DataFrame:
-    """Greedy token packing of (company, item_id, created_at, text) rows in time order."""
-    rows = df.withColumn("tokens", token_count("text"))
-    packed = assign_batches(rows, ["company"], ["created_at", "item_id"], budget, overhead, max_rounds)
-    return packed.withColumnRenamed("raw_batch", "batch").where((F.col("batch") >= 0) & (F.col("batch") < max_rounds))
+def pack_texts(df: DataFrame, budget: int, overhead: int = 7, template: str = SUMMARY_PROMPT) -> DataFrame:
+    """``company, item_id, batch, pos, text``: all texts of every company in time order, in batches for one prompt each.
+
+    The rendered prompt counts against ``budget``: the template with the
+    company's name, and every text with its JSON quotes and escapes. A text
+    that takes more than a quarter of the room is cut into pieces, at white
+    space where it has some, so no text is left out and every batch but a
+    company's last is at least half full. Batches are ranges of a running
+    sum: no company is packed by one task. The budget must leave room for
+    at least 40 tokens of text.
+    """
+    frame = fill_template(template, company=F.col("company"), texts=F.lit("[]"))
+    rows = df.select("company", "item_id", "created_at", "text", (F.lit(budget - overhead) - token_count(frame)).alias("room"))
+    part = F.floor(F.col("room") / 4)
+    tokens = token_count(F.to_json(F.array("text")))
+    # A character takes at most two tokens once it is escaped, and quotes and brackets take four.
+    width = F.greatest(F.floor((part - 4) / 2), F.lit(1)).cast("string")
+    cut = F.regexp_extract_all("text", F.concat(F.lit("(?s).{1,"), width, F.lit(r"}(?!\S)|.{1,"), width, F.lit("}")), F.lit(0))
+    pieces = rows.select("*", F.posexplode(F.when(tokens > part, cut).otherwise(F.array("text"))).alias("piece", "_text"))
+    pieces = pieces.drop("text").withColumnRenamed("_text", "text").withColumn("tokens", tokens)
+    summed = keyed_running(pieces, ["company"], ["created_at", "item_id", "piece"], {"_upto": F.col("tokens")})
+    batch = F.floor((F.col("_upto") - F.col("tokens")) / (F.col("room") - part)).cast("int")
+    return summed.select("company", "item_id", batch.alias("batch"), "pos", "text", "tokens")

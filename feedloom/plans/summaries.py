@@ -78,9 +78,10 @@ def summarize_with_aspects(spark, base, model=None):
     """
     model = model or I.RuleModel()
     sel = I.helpful_selection(table(spark, base, "social_raw"), calls(spark, base))
-    packed = persist(spark, I.pack_texts(sel.select("company", "item_id", "created_at", "text"), budget_of(spark, base)), "summary_packed")
+    budget = budget_of(spark, base)
+    packed = persist(spark, I.pack_texts(sel, budget), "summary_packed")
     batch_calls = persist(spark, I.summarize_batches(packed, model), "summary_batch_calls")
-    return I.merge_batch_summaries(batch_calls, model)
+    return I.merge_batch_summaries(batch_calls, model, budget)
 
 
 def parse_summaries(spark, base):
@@ -140,7 +141,7 @@ def summarize_feedback(spark: SparkSession, social_raw: DataFrame, app_reviews:
     ).where(has_text("text"))
     packed = I.pack_texts(social.unionByName(reviews), budget)
     batch_calls = persist(spark, I.summarize_batches(packed, model, CallLog(spark, model, "summary")), "summary_batch_calls")
-    merged = I.merge_batch_summaries(batch_calls, model, CallLog(spark, model, "summary_merge"))
+    merged = I.merge_batch_summaries(batch_calls, model, budget, CallLog(spark, model, "summary_merge"))
     return persist(spark, merged, "summaries")
 
 
