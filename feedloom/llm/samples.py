@@ -24,10 +24,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Da
     one = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(
         F.min("label").alias("label"), F.max("label").alias("other")
     )
-    ranked = one.where("label = other").select("doc_id", "label", F.xxhash64("doc_id").alias("turn"))
-    # Spark cuts each task's rows to the first ranks before the shuffle.
+    turn = F.xxhash64("doc_id")
+    ranked = one.where("label = other").select("doc_id", "label", turn.alias("turn"), F.shiftright(turn, 52).alias("part"))
+    # Counts of the 4,096 parts of the hash range tell which of them the first ranks lie in, so that
+    # a label with most of the rows is not ranked as a whole by one task.
+    before = F.sum("count").over(Window.partitionBy("label").orderBy("part")) - F.col("count")
+    parts = ranked.groupBy("label", "part").count().withColumn("before", before).where(F.col("before") < 2 * per_label)
     first = F.row_number().over(Window.partitionBy("label").orderBy("turn"))
-    chosen = ranked.withColumn("rank", first).where(F.col("rank") <= 2 * per_label)
+    near = ranked.join(parts.select("label", "part"), ["label", "part"], "left_semi").drop("part")
+    chosen = near.withColumn("rank", first).where(F.col("rank") <= 2 * per_label)
     texts = docs.select("doc_id", "text").where(F.length("text").between(1, MOST_CHARS))
     found = texts.join(chosen, "doc_id").select("text", "label", "turn").toPandas()
     return found.sort_values(["turn", "text"]).drop_duplicates("text").groupby("label").head(per_label)[["text", "label"]]
