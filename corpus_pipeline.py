@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into pieces of full training sequences."""
-    return packing.pack(spark, docs)
+    """Cut the documents into pieces of full training sequences, with their token ids."""
+    return packing.pack(spark, docs, with_ids=True)
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the pieces of the packed sequences."""
+    """All stages over the documents of a folder; returns the pieces of the packed sequences, with their token ids."""
     docs = table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = persist(spark, stage(spark, docs, folder), f"corpus_{name.replace(' ', '_')}")

@@ -95,16 +95,17 @@ def pack_documents(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         zstd = zstandard.ZstdDecompressor()
         for batch in batches:
-            pieces = []
-            for doc_id, source, n, packed, position in batch.itertuples(index=False, name=None):
-                ids, doc_id = zstd.decompress(packed), None if pd.isna(doc_id) else int(doc_id)
-                edges = [0, *range(length - position % length, n, length), n]
-                for a, b in zip(edges, edges[1:]):
-                    at, piece = position + a, ids[4 * a : 4 * b]
-                    row = (doc_id, a, b - a, zlib.crc32(piece), n, at // length, at % length, source)
-                    pieces.append((*row, np.frombuffer(piece, "<u4").astype("i4")) if with_ids else row)
-            out = pd.DataFrame(pieces, columns=names)
-            yield out.astype({"doc_id": "Int64"})
+            for first in range(0, len(batch), 500):
+                pieces = []
+                for doc_id, source, n, packed, position in batch.iloc[first : first + 500].itertuples(index=False, name=None):
+                    ids, doc_id = zstd.decompress(packed), None if pd.isna(doc_id) else int(doc_id)
+                    edges = [0, *range(length - position % length, n, length), n]
+                    for a, b in zip(edges, edges[1:]):
+                        at, piece = position + a, ids[4 * a : 4 * b]
+                        row = (doc_id, a, b - a, zlib.crc32(piece), n, at // length, at % length, source)
+                        pieces.append((*row, np.frombuffer(piece, "<u4").astype("i4")) if with_ids else row)
+                out = pd.DataFrame(pieces, columns=names)
+                yield out.astype({"doc_id": "Int64"})
 
     schema = PIECES + ", ids array<int>" * with_ids
     names = [field.split()[0] for field in schema.split(", ")]
@@ -116,7 +117,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(spark, table(spark, folder, "documents"))
 
 
-def pack(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, with_ids: bool = False) -> DataFrame:
     """``pack_documents`` with the parameters for training data."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(docs, work_path(spark, "packing"), vocabulary, end_id=1)
+    return pack_documents(docs, work_path(spark, "packing"), vocabulary, end_id=1, with_ids=with_ids)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from feedloom.llm import language, mixing, near_duplicates, packing, perplexity, personal_data
 from feedloom.llm import quality_classifier, token_frames, tokens, top_k, toxicity
 from feedloom.llm.components import components
@@ -78,6 +79,16 @@ def test_packing_places_every_token_once(spark):
     assert (pieces["start"] == 0).sum() == docs.count()
 
 
+def test_packed_sequences_hold_the_tokens_of_their_texts(spark):
+    texts = ["one text", "another text of the same document", "word " * 3_000]
+    docs = spark.createDataFrame([(1, texts[0], "s"), (1, texts[1], "s"), (2, texts[2], "s")], "doc_id long, text string, source string")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    ids = [k for piece in pieces for k in piece.ids]
+    whole = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    ends = [0, *(k + 1 for k, token in enumerate(ids) if token == 1)]
+    assert sorted(whole.decode(ids[a : b - 1]) for a, b in zip(ends, ends[1:])) == sorted(texts)
+
+
 def test_personal_data_spans(spark):
     text = "é a@b.c_x@d.e 1.2.3.4.5 300.1.1.1 +1 (755) 555-9729, 4111 1111 1111 1111"
     docs = spark.createDataFrame([(1, text), (2, None), (2, ""), (3, "7" * 50_000)], "doc_id long, text string")
