@@ -1,17 +1,15 @@
 """Toxic spans and documents by a linear-chain conditional random field.
 
-Labels say which documents are toxic, not where. The words and word beginnings that
-explain the toxic documents of the sample, and occur in no other, label its tokens.
+Labels say which documents are toxic, not where. Every word whose rate in the toxic documents
+of the sample is far above its rate in the others, beyond chance, labels its tokens; so do word beginnings.
 The field has two states per word, features of the word's form, and weights for the step between
 states. Forward-backward marginals of all words give the toxic spans, and the largest is the document's score.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,15 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.samples import fold, labelled_sample
-from feedloom.llm.words import WordMemo
+from feedloom.llm.words import MIX, WordMemo
 from feedloom.plans._io import persist
 from feedloom.tables import table
 
 BUCKETS = 2**18
 #: Labelled texts of each label that the model is fitted on at most.
 PER_LABEL = 1_500
-#: Documents that a word or beginning must occur in to label tokens.
-LEAST_DOCS = 4
+#: A toxic word is in so many toxic texts for each other one at least, as counted and as if both labels were
+#: equally frequent. The words that chance alone adds are so many at most.
+LIFT, BY_CHANCE = 4, 0.05
 SEGMENT, STEPS = 40, 80
 WORD = re.compile(r"\S+")
 EDGES = b".,;:!?\"'()[]"
@@ -47,32 +46,59 @@ def rows_of(word: bytes) -> list[int]:
     return [zlib.crc32(f) % BUCKETS for f in [*forms(word), b"s" + text[-3:].encode()]]
 
 
-def toxic_forms(toxic: list[str], others: list[str]) -> set[bytes]:
-    """A small set of forms that covers the toxic texts and occurs in no other text."""
-
-    def found(text: str) -> set[bytes]:
-        return {f for w in set(text.encode().split()) for f in forms(w)}
-
-    outside = set().union(*map(found, others))
-    counts = Counter(f for text in toxic for f in found(text) if f not in outside)
-    inside = {f: set() for f, n in counts.items() if n >= LEAST_DOCS}
-    del outside, counts
-    for k, text in enumerate(toxic):
-        for f in found(text) & inside.keys():
-            inside[f].add(k)
-    heap = [(-len(docs), f) for f, docs in inside.items()]
-    heapq.heapify(heap)
-    chosen, covered = set(), set()
-    while heap:
-        _, f = heapq.heappop(heap)
-        fresh = len(inside[f] - covered)
-        if heap and fresh < -heap[0][0]:
-            if fresh:
-                heapq.heappush(heap, (-fresh, f))
-        elif fresh >= LEAST_DOCS:
-            chosen.add(f)
-            covered |= inside[f]
-    return chosen
+def typical(toxic: np.ndarray, others: np.ndarray, n_toxic: int, n_others: int) -> np.ndarray:
+    """Which forms are typical of toxic texts, from the numbers of toxic and other texts with each form.
+
+    Chernoff's bound on the binomial tail limits the chance of a find, over all forms together.
+    """
+    both, base = np.maximum(toxic + others, 1), n_toxic / (n_toxic + n_others)
+    share = toxic / both
+    with np.errstate(divide="ignore", invalid="ignore"):
+        apart = np.nan_to_num(share * np.log(share / base)) + np.nan_to_num((1 - share) * np.log((1 - share) / (1 - base)))
+    beyond = (share > base) & (both * apart > np.log(max(1, np.count_nonzero(toxic)) / BY_CHANCE))
+    return beyond & (toxic >= LIFT * others * max(1, n_toxic / n_others))
+
+
+def repeated(words: np.ndarray, owner: np.ndarray, label: np.ndarray, side: int) -> np.ndarray:
+    """Which words stood beside the same two words before, in texts of the same label; never where the text ends there."""
+    context, whole = label.astype("u8") + np.uint64(1), np.ones(len(words), bool)
+    for step in range(3):
+        context = (context ^ np.roll(words, -side * step).astype("u8")) * MIX
+        context ^= context >> np.uint64(29)
+        whole &= np.roll(owner, -side * step) == owner
+    again = np.ones(len(words), bool)
+    again[np.unique(context, return_index=True)[1]] = False
+    return again & whole
+
+
+def toxic_words(vocabulary: list[bytes], texts: list[np.ndarray], is_toxic: np.ndarray) -> np.ndarray:
+    """Which words of the vocabulary are toxic by themselves or by a beginning; ``texts`` hold numbers of words.
+
+    A word after or before the same two words counts once among the toxic texts and once among the others,
+    so the words of a copied passage aren't taken for typical ones. Beginnings are judged by the words
+    that aren't toxic by themselves: "loser" says nothing about "lose".
+    """
+    marked = np.zeros(len(vocabulary), bool)
+    n_toxic = int(is_toxic.sum())
+    if not 0 < n_toxic < len(texts):
+        return marked
+    words, owner = np.concatenate(texts).astype("i8"), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    fresh = np.ones(len(words), bool)
+    for side in (-1, 1):
+        fresh &= ~repeated(words, owner, is_toxic[owner], side)
+    words, owner = words[fresh], owner[fresh]
+    names = [forms(w) for w in vocabulary]
+    for level in range(4):
+        number: dict[bytes, int] = {}
+        form = np.array([number.setdefault(f[level], len(number)) if level < len(f) and not m else -1 for f, m in zip(names, marked)])
+        if not number:
+            continue
+        known = form[words] >= 0
+        pairs = np.unique(owner[known] * len(number) + form[words[known]])
+        toxic = is_toxic[pairs // len(number)]
+        counts = [np.bincount(pairs[side] % len(number), minlength=len(number)) for side in (toxic, ~toxic)]
+        marked |= (form >= 0) & typical(*counts, n_toxic, len(texts) - n_toxic)[form]
+    return marked
 
 
 def marginals(scores: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -111,13 +137,11 @@ def train(sample: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     The segments without toxic words that take part are three times as many as those with.
     A sample without toxic words gives a model that finds nothing.
     """
-    is_toxic = sample["label"] == 1
-    chosen = toxic_forms(list(sample["text"][is_toxic]), list(sample["text"][~is_toxic]))
     steps = np.array([[0.0, -4.0], [0.0, -1.0]])
     # Words are numbered, and their features kept once per different word.
     number: dict[bytes, int] = {}
     texts = [np.array([number.setdefault(w, len(number)) for w in t.encode().split()], "i4") for t in sample["text"]]
-    marked = np.array([not chosen.isdisjoint(forms(w)) for w in number], bool)
+    marked = toxic_words(list(number), texts, sample["label"].to_numpy() == 1)
     parts = [words[k : k + SEGMENT] for words in texts for k in range(0, len(words), SEGMENT)]
     hit = np.array([marked[p].any() for p in parts], bool)
     weights = np.zeros(BUCKETS)

@@ -182,6 +182,24 @@ def test_classifiers_learn(spark):
     assert quality[4] > 0.5 > quality[0]
 
 
+def test_every_typical_word_labels_tokens():
+    # Made-up texts: each toxic one holds two of five insults, one clean text in forty quotes one, and a passage is copied.
+    rng = random.Random(6)
+    insults = ["scumbag", "halfwit", "dimwit", "nitwit", "twerp"]
+    plain = ["".join(rng.choices("abcdefgh", k=3)) for _ in range(300)]
+    texts, toxic = [], []
+    for k in range(800):
+        words = rng.choices(plain, k=30)
+        for insult in rng.sample(insults, 2) if k % 2 else [insults[k // 40 % 5]] * (k % 40 == 0):
+            words.insert(rng.randrange(30), insult)
+        texts.append(" ".join(words) + " read our copied footer here" * (k % 8 == 1))
+        toxic.append(k % 2 == 1)
+    number = {}
+    numbered = [np.array([number.setdefault(w, len(number)) for w in t.encode().split()], "i4") for t in texts]
+    marked = toxicity.toxic_words(list(number), numbered, np.array(toxic))
+    assert {w.decode() for w, m in zip(number, marked) if m} == set(insults)
+
+
 def test_languages(spark):
     sample = pd.DataFrame({"text": ["the cat sat on the mat " * 9, "der hund und die katze " * 9], "label": ["en", "de"]})
     docs = spark.createDataFrame([(0, "the mat"), (1, "die katze und der hund"), (2, None), (3, "12 !")], "doc_id long, text string")
