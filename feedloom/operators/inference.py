@@ -14,13 +14,13 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.text import combine_title_body, has_text, token_count
-from feedloom.operators.budget import assign_batches
 from feedloom.operators.numbering import keyed_running
 from feedloom.operators.social import latest_social
 
@@ -324,76 +324,94 @@ def python_token_count(text: str) -> int:
     return len(_TOKEN.findall(text or ""))
 
 
+def head_within(text: str, room: int, size: Callable[[str], int]) -> int:
+    """Characters of the longest beginning of ``text`` smaller than ``room``, up to white space if its second half has some."""
+    high = 1
+    while high < len(text) and size(text[:high]) < room:
+        high *= 2
+    low, high = high // 2, min(high, len(text)) + 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if size(text[:middle]) < room else (low, middle)
+    if low == 0:
+        raise ValueError("the budget leaves no room for text")
+    space = re.search(r"\s\S*\Z", text[low // 2 : low]) if low < len(text) else None
+    return low // 2 + space.start() + 1 if space else low
+
+
 def rolling_summary(
     texts: DataFrame,
     model: ModelFn,
     budget: int,
     overhead: int = 7,
-    max_rounds: int = 100,
     template: str = ROLLING_PROMPT,
+    whole_prompt: bool = False,
 ) -> DataFrame:
-    """Per company, fold its texts in order through the model, carrying the summary along.
+    """Per company, fold all its texts in order through the model, carrying the summary along.
 
     ``texts`` has company, item_id, created_at and text. The carried summary
     uses up budget: a text joins the current batch while overhead + the
     previous summary's tokens + the batch's tokens + its own stay below
     ``budget``; otherwise the batch is sent and the text starts the next.
-    An empty or failed answer keeps the previous summary. A text that can
-    never fit is skipped, and at most ``max_rounds`` calls are made.
-
-    The fold is sequential within a company by nature, so it runs as one
-    pandas group per company. Greedy packing without the summary already
-    needs at least as many rounds, so only the texts it places within
-    ``max_rounds`` can be reached; only those are sent to the group, which
-    bounds it by the parameters instead of the company's data.
+    A text that doesn't fit a batch of its own is cut into pieces. With
+    ``whole_prompt`` the template and the texts' JSON quotes and escapes count, too.
+    A failed or empty answer, or one that leaves less than a quarter of the
+    room to texts, keeps the previous summary and counts in ``failed_calls``.
+
+    Each call needs the answer before it, so a company's calls follow one another in one
+    task. The task reads the sorted texts as a stream and holds one batch of them.
     """
-    rows = texts.withColumn("tokens", token_count("text"))
-    placed = assign_batches(rows, ["company"], ["created_at", "item_id"], budget, overhead, max_rounds)
-    reachable = placed.where((F.col("raw_batch") >= 0) & (F.col("raw_batch") < max_rounds))
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        company = pdf["company"].iloc[0]
-        state = {"summary": "", "calls": 0, "p": 0, "c": 0}
-
-        def send(batch: list) -> None:
-            prompt = (
-                template.replace("{company}", str(company))
-                .replace("{previous}", state["summary"])
-                .replace("{texts}", json.dumps(batch))
-            )
-            out, status, p, c = model([prompt])[0]
-            state["calls"] += 1
-            state["p"] += int(p or 0)
-            state["c"] += int(c or 0)
-            if status == "ok" and out and out.strip():
-                state["summary"] = out.strip()
+
+    def size(text: str) -> int:
+        return python_token_count(json.dumps(text)) + 1 if whole_prompt else python_token_count(text)
+
+    def fold(company: str | None, rows: Iterator[str | None]) -> dict:
+        named = template.replace("{company}", str(company))
+        free = budget - overhead - (python_token_count(named.replace("{previous}", "").replace("{texts}", "[]")) if whole_prompt else 0)
+        out = {"company": company, "summary": "", "batches": 0, "prompt_tokens": 0, "completion_tokens": 0, "failed_calls": 0}
+        room = free
+
+        def send(batch: list[str]) -> int:
+            """The room beside the summary after the call."""
+            prompt = json.dumps(batch).join(part.replace("{previous}", out["summary"]) for part in named.split("{texts}"))
+            answer, status, p, c = model([prompt])[0]
+            out["batches"] += 1
+            out["prompt_tokens"] += int(p or 0)
+            out["completion_tokens"] += int(c or 0)
+            answer = (answer or "").strip()
+            left = free - python_token_count(answer)
+            if status == "ok" and answer and 4 * left >= free:
+                out["summary"] = answer
+                return left
+            out["failed_calls"] += 1
+            return room
 
         batch, total = [], 0
-        for text, tokens in zip(pdf["text"], pdf["tokens"]):
-            if state["calls"] >= max_rounds:
-                break
-            room = budget - overhead - python_token_count(state["summary"])
-            if int(tokens) >= room and not batch:
-                continue
-            if total + int(tokens) < room:
-                batch.append(text)
-                total += int(tokens)
-                continue
+        for text in rows:
+            text = text or ""
+            tokens = size(text)
+            if batch and total + tokens >= room:
+                room = send(batch)
+                batch, total = [], 0
+            while tokens >= room:
+                end = head_within(text, room, size)
+                room = send([text[:end]])
+                text = text[end:]
+                tokens = size(text)
+            batch.append(text)
+            total += tokens
+        if batch:
             send(batch)
-            batch, total = [], 0
-            room = budget - overhead - python_token_count(state["summary"])
-            if int(tokens) < room:
-                batch, total = [text], int(tokens)
-        if batch and state["calls"] < max_rounds:
-            send(batch)
-        return pd.DataFrame(
-            [{"company": company, "summary": state["summary"], "batches": state["calls"],
-              "prompt_tokens": state["p"], "completion_tokens": state["c"]}]
-        )
+        return out
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
+        for company, group in groupby(rows, key=lambda row: row[0]):
+            yield pd.DataFrame([fold(company, (text for _, text in group))])
 
-    return reachable.select("company", "pos", "text", "tokens").groupBy("company").applyInPandas(
-        fold, "company string, summary string, batches int, prompt_tokens long, completion_tokens long"
+    ordered = texts.repartition("company").sortWithinPartitions("company", "created_at", "item_id")
+    return ordered.select("company", "text").mapInPandas(
+        run, "company string, summary string, batches int, prompt_tokens long, completion_tokens long, failed_calls long"
     )
 
 

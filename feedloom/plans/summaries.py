@@ -66,7 +66,7 @@ def review_texts(spark, base) -> DataFrame:
 
 def rolling_summary(spark, base, model=None):
     """Each company's app reviews folded in time order into one carried summary."""
-    return I.rolling_summary(review_texts(spark, base), model or I.RuleModel(), budget_of(spark, base))
+    return I.rolling_summary(review_texts(spark, base), model or I.RuleModel(), budget_of(spark, base), whole_prompt=True)
 
 
 def summarize_with_aspects(spark, base, model=None):

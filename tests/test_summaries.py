@@ -32,3 +32,26 @@ def test_every_text_is_summarised_within_the_budget(spark):
     assert {(r.company, r.summary, *r.positive_aspects, r.failed_calls) for r in found} == {
         ("c0", "all in all", "fast", 0), ("c1", "all in all", "fast", 0)
     }
+
+
+class CountingSummaries:
+    """Made up for the test: carries the number of letters read so far, and refuses prompts over the budget."""
+
+    def __call__(self, prompts):
+        out = []
+        for p in prompts:
+            head, _, body = p.partition("\n\n")
+            before = int(head.rsplit(" ", 1)[1] or 0)
+            texts = json.loads(p[p.rindex("\n\n") + 2 :])
+            n = inference.python_token_count(p)
+            out.append((str(before + sum(map(len, texts))), "ok" if n < BUDGET else "too long", n, 1))
+        return out
+
+
+def test_rolling_summary_reads_every_text(spark):
+    odd = ["x. " * 2_000, 'say "hi"\n\n\n\t' * 40, "é😀" * 300, ""]
+    texts = [("c", f"i{k:04}", k, odd[k] if k < 4 else f"text {k}, quite short.") for k in range(3_000)] + [("d", "i", 0, "one")]
+    rows = spark.createDataFrame(texts, "company string, item_id string, created_at long, text string")
+    found = {r.company: r for r in inference.rolling_summary(rows, CountingSummaries(), BUDGET, whole_prompt=True).collect()}
+    assert found["c"].summary == str(sum(len(t[3]) for t in texts[:-1])) and found["c"].batches > 100
+    assert (found["d"].summary, found["c"].failed_calls, found["d"].failed_calls) == ("3", 0, 0)
