@@ -27,11 +27,22 @@ PER_LABEL = 1_200
 STEPS, BATCH, RATE = 1_000, 64, 0.02
 
 
-def word_rows(word: bytes) -> list[int]:
-    """Table rows of a word: the word's and those of its character n-grams, with its ends marked."""
-    marked = b"<" + word[:60] + b">"
-    parts = (marked[k : k + n] for n in NGRAMS for k in range(len(marked) - n + 1))
-    return [zlib.crc32(marked) % BUCKETS, *(zlib.crc32(p) % BUCKETS for p in parts)]
+def word_rows(word: bytes) -> Iterator[int]:
+    """Table rows of a word: the word's and those of its character n-grams, with its ends marked.
+
+    Where white space doesn't part words, a word is a whole sentence or paragraph; all of it counts.
+    """
+    marked = b"<" + word + b">"
+    yield zlib.crc32(marked) % BUCKETS
+    if word.isascii():
+        for n in NGRAMS:
+            for k in range(len(marked) - n + 1):
+                yield zlib.crc32(marked[k : k + n]) % BUCKETS
+    else:
+        text = marked.decode()
+        for n in NGRAMS:
+            for k in range(len(text) - n + 1):
+                yield zlib.crc32(text[k : k + n].encode()) % BUCKETS
 
 
 def pair_rows(words: Sequence[bytes], numbers: np.ndarray) -> np.ndarray:
@@ -68,7 +79,7 @@ def train(sample: pd.DataFrame) -> tuple[np.ndarray, float]:
     if len(set(labels)) < 2:
         return np.zeros(BUCKETS, "f4"), 4.0 * (2 * float(labels.mean()) - 1) if len(labels) else 0.0
     rng = np.random.default_rng(5)
-    rows = WordMemo(lambda w: np.array(word_rows(w), "i4"))
+    rows = WordMemo(lambda w: np.fromiter(word_rows(w), "i4"))
     docs = [features(t, rows, WordMemo(word_number)) for t in sample["text"]]
     vectors = rng.normal(0, 0.1, (BUCKETS, DIM))
     layer, bias = rng.normal(0, 0.1, (DIM, 2)), np.zeros(2)
@@ -101,8 +112,11 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], threshold: float) ->
         plain = values.tolist()
 
         def worth(word: bytes) -> float:
-            found = word_rows(word)
-            return sum(map(plain.__getitem__, found)) / len(found)
+            total = count = 0
+            for row in word_rows(word):
+                total += plain[row]
+                count += 1
+            return total / count
 
         worths, numbers = WordMemo(worth), WordMemo(word_number)
         for batch in batches:

@@ -200,6 +200,16 @@ def test_every_typical_word_labels_tokens():
     assert {w.decode() for w, m in zip(number, marked) if m} == set(insults)
 
 
+def test_quality_of_texts_without_spaces(spark):
+    # Made-up texts: a common vocabulary for 60 characters, then words that only one label has.
+    rng = random.Random(8)
+    endings = [["春天", "花园", "河流"], ["抽奖", "点击", "免费"]]
+    texts = ["".join(rng.choices("的一是不了人我在有他", k=60) + rng.choices(endings[k % 2], k=20)) for k in range(240)]
+    model = quality_classifier.train(pd.DataFrame({"text": texts[:200], "label": [k % 2 for k in range(200)]}))
+    docs = spark.createDataFrame(list(enumerate(texts))[200:], "doc_id long, text string")
+    assert all(r.predicted == r.doc_id % 2 for r in quality_classifier.score(docs, model, 0.5).collect())
+
+
 def test_languages(spark):
     sample = pd.DataFrame({"text": ["the cat sat on the mat " * 9, "der hund und die katze " * 9], "label": ["en", "de"]})
     docs = spark.createDataFrame([(0, "the mat"), (1, "die katze und der hund"), (2, None), (3, "12 !")], "doc_id long, text string")
