@@ -5,6 +5,8 @@ symbols of a word form a doubly linked list. A priority queue holds the neighbou
 merge, the earliest rule first, then the leftmost place. Merging makes other entries stale; they stay
 in the queue and are skipped when they come up. A word of n bytes thus takes n log n steps, so long
 runs without white space do no harm. Decoding concatenates the vocabulary's strings.
+
+Rules never reach from one word into the next, so the ids of words are remembered for the texts to come.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -46,11 +49,12 @@ class BytePairs:
             raise ValueError(f"{path} is not a plain byte-level vocabulary")
         vocabulary, letters = model["vocab"], byte_letters()
         self.of_byte = [vocabulary[letters[b]] for b in range(256)]
-        self.ranks: dict[tuple[int, int], int] = {}
+        self.size = 1 + max(vocabulary.values())
+        self.ranks: dict[int, int] = {}  # by left id * size + right id
         self.merged: list[int] = []
         for rule in model["merges"]:
             left, right = rule.split(" ") if isinstance(rule, str) else rule
-            self.ranks[vocabulary[left], vocabulary[right]] = len(self.merged)
+            self.ranks[vocabulary[left] * self.size + vocabulary[right]] = len(self.merged)
             self.merged.append(vocabulary[left + right])
         byte_of = {letter: b for b, letter in letters.items()}
         self.strings = {i: bytes(map(byte_of.__getitem__, s)) for s, i in vocabulary.items()}
@@ -63,37 +67,47 @@ class BytePairs:
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word."""
         symbols = [self.of_byte[b] for b in word]
-        end = len(symbols)
-        before, after = list(range(-1, end)), list(range(1, end + 2))
-        symbols.append(-1)
-        ranks = self.ranks
-        pairs = map(ranks.get, zip(symbols, symbols[1:]))
-        queue = [(rank, at) for at, rank in enumerate(pairs) if rank is not None]
+        end, size, rank_of, merged = len(symbols), self.size, self.ranks.get, self.merged
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        # The rank of each symbol with the one after it, if there is a rule; entries with another rank are stale.
+        ranks = [rank_of(a * size + b) for a, b in zip(symbols, symbols[1:])]
+        ranks.append(None)
+        queue = [rank * end + at for at, rank in enumerate(ranks) if rank is not None]
         heapq.heapify(queue)
         while queue:
-            rank, at = heapq.heappop(queue)
-            gone = after[at]
-            if gone > end or ranks.get((symbols[at], symbols[gone])) != rank:
-                continue  # another merge took one of the two
-            symbols[at], symbols[gone] = self.merged[rank], -1
-            following = after[at] = after[gone]
-            before[following] = at
-            after[gone] = end + 1
-            for left, right in ((before[at], at), (at, following)):
-                if left >= 0 and (new := ranks.get((symbols[left], symbols[right]))) is not None:
-                    heapq.heappush(queue, (new, left))
+            rank, at = divmod(heapq.heappop(queue), end)
+            if ranks[at] != rank:
+                continue
+            gone, left = after[at], before[at]
+            right = after[at] = after[gone]
+            symbols[at], symbols[gone] = merged[rank], -1
+            ranks[at] = ranks[gone] = None
+            if right < end:
+                before[right] = at
+                new = ranks[at] = rank_of(symbols[at] * size + symbols[right])
+                if new is not None:
+                    heapq.heappush(queue, new * end + at)
+            if left >= 0:
+                new = ranks[left] = rank_of(symbols[left] * size + symbols[at])
+                if new is not None:
+                    heapq.heappush(queue, new * end + left)
         return [s for s in symbols if s >= 0]
 
     def piece(self, piece: str) -> bytes:
-        ids = [i for word in MERGED_APART.findall(piece) for i in self.merge(word.encode())]
-        return np.array(ids, "<i4").tobytes()
+        """The ids of a run of characters that ends where a word ends."""
+        memo, words = self.memo, MERGED_APART.findall(piece)
+        found = [memo.get(word) or array("i", self.merge(word.encode())).tobytes() for word in words]
+        for word, ids in zip((*words, piece), (*found, b"".join(found))):
+            if len(word) <= MEMO_CHARS:
+                memo[word] = ids
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers."""
+        """The ids of a text as 32-bit integers."""
         memo, out = self.memo, []
         for k, part in enumerate(self.cuts.split(text)):
             if k % 2:
-                out.append(self.special[part].to_bytes(4, "little"))
+                out.append(array("i", [self.special[part]]).tobytes())
                 continue
             # Rules never reach over these coarser cuts, and most of the pieces have been seen before.
             pieces = SPACED_WORDS.findall(part)
@@ -104,8 +118,6 @@ class BytePairs:
                 for at, ids in enumerate(found):
                     if ids is None:
                         found[at] = memo.get(pieces[at]) or self.piece(pieces[at])
-                        if len(pieces[at]) <= MEMO_CHARS:
-                            memo[pieces[at]] = found[at]
             out += found
         return b"".join(out)
 
@@ -121,6 +133,17 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def id_lists(texts: pa.Array, rules: BytePairs) -> pa.ListArray:
+    ids = [rules.encode(text.as_py() or "") for text in texts]
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "i4")))
+
+
+def texts_of(lists: pa.ListArray, rules: BytePairs) -> pa.Array:
+    ends, ids = lists.offsets.to_pylist(), lists.values.to_numpy()
+    return pa.array((rules.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])), pa.string(), size=len(lists))
+
+
 def encoder(tokenizer_file: str) -> Callable[[Column | str], Column]:
     """A function of a text column giving its token ids, ``array<int>``; null texts count as empty.
 
@@ -129,10 +152,7 @@ def encoder(tokenizer_file: str) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        rules = byte_pairs(tokenizer_file)
-        ids = [rules.encode(text or "") for text in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return id_lists(texts, byte_pairs(tokenizer_file))
 
     return encode
 
@@ -142,24 +162,34 @@ def decoder(tokenizer_file: str) -> Callable[[Column | str], Column]:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        rules = byte_pairs(tokenizer_file)
-        return pa.array([rules.decode(ids or ()) for ids in lists.to_pylist()], pa.string())
+        return texts_of(lists, byte_pairs(tokenizer_file))
 
     return decode
 
 
+def round_trip(tokenizer_file: str) -> Callable[[Column | str], Column]:
+    """A function of a text column giving ``ids`` as ``encoder`` does and the ``text`` that ``decoder`` makes of them."""
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        rules = byte_pairs(tokenizer_file)
+        lists = id_lists(texts, rules)
+        return pa.StructArray.from_arrays([lists, texts_of(lists, rules)], ["ids", "text"])
+
+    return both
+
+
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: how many tokens its text has, and digests of ids and decoded text.
 
     Every row counts, repeated ones and null ids too; an empty table gives no rows.
     """
-    encoded = docs.select("doc_id", encoder(tokenizer_file)("text").alias("ids"))
-    decoded = encoded.withColumn("decoded", decoder(tokenizer_file)("ids"))
-    return decoded.select(
+    ids, text = F.col("tokens.ids"), F.col("tokens.text")
+    return docs.select("doc_id", round_trip(tokenizer_file)("text").alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(text, 256).alias("decoded_sha256"),
     )
 
 

@@ -27,6 +27,12 @@ def test_same_ids_and_texts_as_the_library():
             assert rules.decode(part) == library.decode(part, skip_special_tokens=False)
 
 
+def test_columns_of_ids_and_texts(spark):
+    texts = spark.createDataFrame([("one two",), (None,)], "text string")
+    ids = texts.select(byte_pairs.encoder(vocabulary())("text").alias("ids"))
+    assert ids.select(byte_pairs.decoder(vocabulary())("ids")).collect() == [("one two",), ("",)]
+
+
 def test_digests_of_odd_rows(spark):
     texts = ["Hello world", "Hello world", None, "", "<|endoftext|> again", "word " * 60_000]
     docs = spark.createDataFrame([(k or None, t, 7) for k, t in enumerate(texts)], "doc_id long, text string, ids long")
