@@ -7,6 +7,8 @@ phrases, relative to its length, under the language it is written in.
 
 from __future__ import annotations
 
+import sys
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 from feedloom.llm.samples import fold, labelled_sample
 from feedloom.tables import table
 
-#: The sample: texts per language, and characters of them per automaton, taken evenly from all.
+#: The sample: texts per language, and characters of them per automaton, an excerpt from anywhere in each.
 PER_LANGUAGE, SAMPLE_CHARS = 200, 40_000
+#: Symbols of an automaton: the commonest letters of its language, one for its other letters, one for letters it never saw.
 ALPHABET = 64
+RARE, UNSEEN = ALPHABET - 2, ALPHABET - 1
 #: Texts are parsed in segments of so many letters, side by side.
 SEGMENT = 1_024
 UNKNOWN = "und"
@@ -28,12 +32,18 @@ PREDICTED = "doc_id long, lang_pred string, score double"
 
 
 def letters(text: str) -> np.ndarray:
-    """Lower-case code points up to 65,535, with 32 for everything but letters."""
+    """Lower-case code points, with 32 for everything but letters."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    return np.where(IS_LETTER[np.minimum(points, 65_535)], points, 32)
+    return np.where(IS_LETTER[points], points, 32)
 
 
-IS_LETTER = np.array([chr(k).isalpha() for k in range(65_536)])
+IS_LETTER = np.array([chr(k).isalpha() for k in range(sys.maxunicode + 1)])
+
+
+def excerpt(text: np.ndarray, size: int) -> np.ndarray:
+    """``size`` letters from a pseudorandom place of the text, so that common openings don't stand for all of it."""
+    start = zlib.crc32(text.tobytes()) % max(len(text) - size + 1, 1)
+    return text[start : start + size]
 
 
 def automaton(symbols: list[int]) -> np.ndarray:
@@ -65,17 +75,17 @@ def automaton(symbols: list[int]) -> np.ndarray:
     return step[:size].copy()
 
 
-def train(sample: pd.DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The symbol of every code point, and an automaton per language."""
-    streams = {}
+def train(sample: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per language the symbol of every code point, and its automaton."""
+    model = {}
     for lang, texts in sample.groupby("label")["text"]:
         share = SAMPLE_CHARS // len(texts) + 1
-        streams[lang] = np.concatenate([letters(t[: 2 * share])[:share] for t in texts])
-    common = Counter(c for s in streams.values() for c in s.tolist()).most_common(ALPHABET - 1)
-    symbol = np.full(65_536, ALPHABET - 1, "i4")
-    for k, (point, _) in enumerate(common):
-        symbol[min(point, 65_535)] = k
-    return symbol, {lang: automaton(symbol[np.minimum(s, 65_535)].tolist()) for lang, s in streams.items()}
+        stream = np.concatenate([excerpt(letters(t), share) for t in texts])
+        symbol = np.full(len(IS_LETTER), UNSEEN, "u1")
+        for k, (point, _) in enumerate(Counter(stream.tolist()).most_common()):
+            symbol[point] = min(k, RARE)
+        model[lang] = symbol, automaton(symbol[stream].tolist())
+    return model
 
 
 def phrases(symbols: np.ndarray, lengths: np.ndarray, step: np.ndarray) -> np.ndarray:
@@ -99,13 +109,12 @@ def phrases(symbols: np.ndarray, lengths: np.ndarray, step: np.ndarray) -> np.nd
     return out
 
 
-def predict(docs: DataFrame, model: tuple[np.ndarray, dict[str, np.ndarray]]) -> DataFrame:
+def predict(docs: DataFrame, model: dict[str, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """``doc_id, lang_pred, score`` of every row; ``und`` with score 0 for texts without letters.
 
     The score is the share of phrases that the best language saves over the second; ties go to the first name.
     """
-    symbol, automata = model
-    names = sorted(automata)
+    names = sorted(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,9 +127,10 @@ def predict(docs: DataFrame, model: tuple[np.ndarray, dict[str, np.ndarray]]) ->
                 lengths = np.full(pieces.sum(), SEGMENT)
                 ends = np.cumsum(pieces)[pieces > 0] - 1
                 lengths[ends] = sizes[pieces > 0] - (pieces[pieces > 0] - 1) * SEGMENT
-                symbols = symbol[np.minimum(np.concatenate(texts), 65_535)]
+                points = np.concatenate(texts)
                 owner = np.repeat(np.arange(len(texts)), pieces)
-                needed = [np.bincount(owner, phrases(symbols, lengths, automata[k]), len(texts)) for k in names]
+                parsed = (phrases(symbol[points], lengths, step) for symbol, step in map(model.get, names))
+                needed = [np.bincount(owner, p, len(texts)) for p in parsed]
                 counts = np.stack([*needed, np.full(len(texts), np.inf)])
                 best = counts.argmin(0)
                 least, second = np.sort(counts, 0)[:2]

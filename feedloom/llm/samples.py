@@ -6,7 +6,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Longer texts are not fitted on, so that a sample's size in bytes is bounded, too.
+from feedloom.plans._io import persist
+from feedloom.tables import broadcast_if_small
+
+#: Of longer texts an excerpt from anywhere in them is fitted on, so that a sample's size in bytes is bounded, too.
 MOST_CHARS = 30_000
 
 
@@ -32,7 +35,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Da
     parts = ranked.groupBy("label", "part").count().withColumn("before", before).where(F.col("before") < 2 * per_label)
     first = F.row_number().over(Window.partitionBy("label").orderBy("turn"))
     near = ranked.join(parts.select("label", "part"), ["label", "part"], "left_semi").drop("part")
-    chosen = near.withColumn("rank", first).where(F.col("rank") <= 2 * per_label)
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, MOST_CHARS))
-    found = texts.join(chosen, "doc_id").select("text", "label", "turn").toPandas()
+    chosen = near.withColumn("rank", first).where(F.col("rank") <= 2 * per_label).drop("rank")
+    # Written first, the few ids are known to be few and are broadcast; the texts stay where they are.
+    chosen = broadcast_if_small(persist(docs.sparkSession, chosen, "label_sample"))
+    start = F.pmod("turn", F.greatest(F.length("text") - MOST_CHARS, F.lit(0)) + 1) + 1
+    excerpt = F.substring(F.col("text"), start.cast("int"), F.lit(MOST_CHARS)).alias("text")
+    texts = docs.select("doc_id", "text").where("text <> ''")
+    found = texts.join(chosen, "doc_id").select(excerpt, "label", "turn").toPandas()
     return found.sort_values(["turn", "text"]).drop_duplicates("text").groupby("label").head(per_label)[["text", "label"]]

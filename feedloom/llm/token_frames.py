@@ -22,11 +22,12 @@ import pandas as pd
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.shared_files import open_store
 from feedloom.llm.tokens import piece_encoder
+from feedloom.operators.numbering import keyed_running
 from feedloom.session import work_path
 from feedloom.tables import table
 
@@ -140,8 +141,8 @@ def _with_first(first: pd.DataFrame, rest: Iterable[pd.DataFrame]) -> Iterator[p
 
 def read_digests(shards: DataFrame, path: str) -> DataFrame:
     """Per document of the shards: where its ids start among all, how many they are, and their CRC-32."""
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    placed = shards.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
+    ends = keyed_running(shards.withColumn("all", F.lit(0)), ["all"], ["shard"], {"end": F.col("n_tokens")})
+    placed = ends.select("shard", "file", (F.col("end") - F.col("n_tokens")).alias("first"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = open_store(path)

@@ -39,13 +39,14 @@ class PieceEncoder:
     never across the cuts made here, so the ids of a text are the ids of its
     pieces in order. Words repeat, so most pieces come from the memo, which
     holds at most ``MEMO_PIECES`` pieces of ``MEMO_CHARS`` characters. New plain words go
-    straight to the merge model, all else through the whole tokenizer. Names
-    of special tokens inside a text count as ordinary text.
+    straight to the merge model, all else through the whole tokenizer. Texts with
+    the name of a special token, which becomes that token, are encoded at once.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)").search
         self.merge = self.tokenizer.model.tokenize
         self.keeps_space = self._whole("a b") != self._whole("a") + self._whole("b")
         self.pieces = (SPACED_WORDS if self.keeps_space else WORDS).findall
@@ -71,6 +72,9 @@ class PieceEncoder:
         """Each text's ids and ``end_id`` as little-endian unsigned 32-bit integers; null counts as empty."""
         end, memo = end_id.to_bytes(4, "little"), self.memo
         for text in texts:
+            if text and self.special(text):
+                yield self._whole(text) + end
+                continue
             pieces = self.pieces(text or "")
             found = list(map(memo.get, pieces))
             if None in found:

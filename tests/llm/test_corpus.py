@@ -37,10 +37,9 @@ def vocabulary(name):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_have_the_ids_of_whole_texts(name):
     rng = random.Random(2)
-    letters = "aZébÄß÷İŞ,.!'sS  \n\t\xa0\x1c\x85中😀<|endoftext|>"
+    letters = [*"aZébÄß÷İŞ,.!'sS  \n\t\xa0\x1c\x85中😀<|endoftext|>", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(letters, k=rng.randrange(40))) for _ in range(3_000)]
     whole = Tokenizer.from_file(vocabulary(name))
-    whole.encode_special_tokens = True
     for text, ids in zip(texts, tokens.PieceEncoder(vocabulary(name)).encode(texts, 7)):
         assert np.frombuffer(ids, "<u4").tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
 
@@ -215,3 +214,16 @@ def test_languages(spark):
     docs = spark.createDataFrame([(0, "the mat"), (1, "die katze und der hund"), (2, None), (3, "12 !")], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language.predict(docs, language.train(sample)).collect()}
     assert found == {0: "en", 1: "de", 2: "und", 3: "und"}
+
+
+def test_languages_of_large_alphabets(spark):
+    # Made-up texts: every one opens with the same banner, and two languages have hundreds of letters each.
+    rng = random.Random(9)
+    scripts = {"zh": range(0x4E00, 0x5000), "ko": range(0xAC00, 0xAE00), "gothic": range(0x10330, 0x1034A)}
+    text = lambda lang, n: "".join(chr(rng.choice(scripts[lang])) for _ in range(n))
+    rows = [("free licence for everybody " * 20 + text(lang, 3_000), lang) for lang in scripts for _ in range(40)]
+    model = language.train(pd.DataFrame(rows, columns=["text", "label"]))
+    docs = spark.createDataFrame([(k, text(lang, 30)) for k, lang in enumerate(scripts)] * 2, "doc_id long, text string")
+    found = language.predict(docs, model).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == [(k, lang) for k, lang in enumerate(scripts) for _ in "ab"]
+    assert language.predict(docs.limit(0), model).count() == 0
