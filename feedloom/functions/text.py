@@ -127,3 +127,28 @@ def combine_title_body(title, body, mode: str) -> Column:
     if mode == "strict":
         return F.concat(t, F.lit(": "), b)
     raise ValueError(f"unknown mode {mode!r}")
+
+
+#: Letters whose lower case is not what they equal when case is ignored, and those they equal.
+ODD_LETTERS = "\u00b5\u017f\u0345\u03c2\u03d0\u03d1\u03d5\u03d6\u03f0\u03f1\u03f5\u1c80\u1c81\u1c82\u1c83\u1c84\u1c85\u1c86\u1c87\u1c88\u1e9b\u1fbe"
+EQUAL_LETTERS = "μsισβθφπκρεвдосттъѣꙋṡι"
+#: The dotted capital I equals no other letter; a letter without case stands for it, as its lower case would be two characters.
+DOTTED_I, SIDEWAYS_I = "\u0130", "\ua7f7"
+
+
+def fold_case(text) -> Column:
+    """Text in which letters are the same if Unicode's simple case folding makes them so."""
+    c = col_(text)
+    plain = F.lower(F.replace(c, F.lit(DOTTED_I), F.lit(SIDEWAYS_I)))
+    return F.when(c.rlike(f"[{ODD_LETTERS}Σ]"), F.translate(plain, ODD_LETTERS, EQUAL_LETTERS)).otherwise(plain)
+
+
+def squeeze(text) -> Column:
+    """Every run of white space as one space."""
+    return F.regexp_replace(col_(text), f"[{WS}]+", " ")
+
+
+def phrases(text, words: int) -> Column:
+    """All runs of ``words`` whole words of a text, with what stands between the words."""
+    run = f"[{WORD}]++(?:[^{WORD}]++[{WORD}]++){{{words - 1}}}"
+    return F.regexp_extract_all(col_(text), F.lit(f"(?<![{WORD}])(?=({run}))"), F.lit(1))

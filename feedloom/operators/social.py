@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import utc_instant
-from feedloom.operators.entities import search_terms, seed_companies, term_pattern
+from feedloom.operators.entities import match_mentions, search_terms, seed_companies
+from feedloom.tables import broadcast_if_small
 
 KINDS = ("submission", "comment")
 HISTORY_COLUMNS = [
@@ -91,28 +92,27 @@ def search_bookmarks(sites: DataFrame, raw: DataFrame, direction: str = "newest"
     )
 
 
+def archive_mentions(archive: DataFrame, terms: DataFrame) -> DataFrame:
+    """``company, term, item_id, created_at`` for each term that an item of the archive names in title or body."""
+    item = F.struct("item_id", epoch_seconds_ts("created_utc").alias("created_at")).alias("item")
+    docs = archive.where(accepted(archive)).select(item, F.concat_ws(" ", "title", "body").alias("text"))
+    return match_mentions(docs, terms, "item").select("company", "term", "item.*")
+
+
 def next_page(archive: DataFrame, bookmarks: DataFrame, direction: str = "newest", size: int = 100) -> DataFrame:
     """For each bookmark, the next ``size`` archived items naming its term, nearest first.
 
-    An equi-join on company with a range condition on time; the per-term
-    top-k runs as a window limit, so Spark keeps only ``size`` rows per group
+    The per-term top-k runs as a window limit, so Spark keeps only ``size`` rows per group
     before the final sort.
     """
-    b = bookmarks.select("company", "term", "bookmark", term_pattern(F.col("term")).alias("pattern"))
-    a = archive.select("company", "item_id", "created_at", "title", "body")
-    if direction == "newest":
-        cond = F.col("created_at") > F.col("bookmark")
-        dist = F.col("created_at").asc()
-    else:
-        cond = F.col("created_at") < F.col("bookmark")
-        dist = F.col("created_at").desc()
-    j = a.join(b, "company").where(cond)
-    j = j.where(
-        F.expr("coalesce(title rlike pattern, false) or coalesce(body rlike pattern, false)")
-    )
-    w = Window.partitionBy("company", "term").orderBy(dist, F.col("item_id").asc())
+    newest = direction == "newest"
+    marks = broadcast_if_small(bookmarks.select("company", "term", "bookmark"))
+    named = archive_mentions(archive, bookmarks.select("company", "term")).join(marks, ["company", "term"])
+    created, mark = F.col("created_at"), F.col("bookmark")
+    w = Window.partitionBy("company", "term").orderBy(created.asc() if newest else created.desc(), "item_id")
     return (
-        j.withColumn("rank", F.row_number().over(w).cast("int"))
+        named.where(created > mark if newest else created < mark)
+        .withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= size)
         .select("company", "term", "rank", "item_id", "created_at")
     )

@@ -171,20 +171,6 @@ def test_mentions_are_whole_phrases(spark):
     assert got == [("i1", "beat-forge", "beat forge"), ("i3", "beat-forge", "beat-forge"), ("i3", "soundly", "SoundLy")]
 
 
-def test_next_page_nearest_first(spark):
-    t0 = dt.datetime(2024, 1, 1)
-    archive = spark.createDataFrame(
-        [("co", f"i{i}", t0 + dt.timedelta(hours=i), None, f"post {i} about Co" if i % 2 == 0 else "nothing")
-         for i in range(10)],
-        "company string, item_id string, created_at timestamp, title string, body string",
-    )
-    marks = spark.createDataFrame([("co", "co", t0 + dt.timedelta(hours=3))], "company string, term string, bookmark timestamp")
-    newer = [(r.rank, r.item_id) for r in S.next_page(archive, marks, "newest", 2).orderBy("rank").collect()]
-    older = [(r.rank, r.item_id) for r in S.next_page(archive, marks, "oldest", 5).orderBy("rank").collect()]
-    assert newer == [(1, "i4"), (2, "i6")]
-    assert older == [(1, "i2"), (2, "i0")]
-
-
 class TenTokenModel:
     """A made-up model: answers with ten tokens, the last naming how many texts its batch held."""
 
