@@ -24,8 +24,9 @@ def keyed_running(
     values: Mapping[str, Column] | None = None,
     position: str | None = "pos",
     partitions: int | None = None,
+    peaks: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Position and inclusive running sums of ``values`` per ``key`` in ``order``.
+    """Position, inclusive running sums of ``values`` and running maxima of ``peaks`` per ``key`` in ``order``.
 
     A window partitioned by ``key`` alone puts each key in one task, so a
     key holding a third of the table would be sorted by one core. Here the
@@ -36,7 +37,9 @@ def keyed_running(
     order total, or ties are broken arbitrarily.
     """
     key, order = list(key), list(order)
-    values = dict(values or {})
+    peaks = dict(peaks or {})
+    values = dict(values or {}) | peaks
+    total = {name: F.max if name in peaks else F.sum for name in values}
     n = _partitions(df, partitions)
     tagged = df
     for name, expr in values.items():
@@ -51,16 +54,16 @@ def keyed_running(
     local_run = local_w.rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_lrn", F.row_number().over(local_w))
     for name in values:
-        local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(local_run))
+        local = local.withColumn(f"_l_{name}", total[name](f"_v_{name}").over(local_run))
     totals = ranged.groupBy("_pid", *key).agg(
-        F.count("*").alias("_t_n"), *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values]
+        F.count("*").alias("_t_n"), *[total[name](f"_v_{name}").alias(f"_t_{name}") for name in values]
     )
     before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_pid",
         *key,
         F.coalesce(F.sum("_t_n").over(before), F.lit(0)).alias("_o_n"),
-        *[F.sum(f"_t_{name}").over(before).alias(f"_o_{name}") for name in values],
+        *[total[name](f"_t_{name}").over(before).alias(f"_o_{name}") for name in values],
     )
     out = local.join(offsets, ["_pid", *key])
     if position:
@@ -68,7 +71,8 @@ def keyed_running(
     for name in values:
         # Sums skip NULLs like a window sum: NULL until a non-NULL value is seen.
         lo, lr = F.col(f"_o_{name}"), F.col(f"_l_{name}")
-        out = out.withColumn(name, F.when(lo.isNull(), lr).when(lr.isNull(), lo).otherwise(lo + lr))
+        both = F.greatest(lo, lr) if name in peaks else lo + lr
+        out = out.withColumn(name, F.when(lo.isNull(), lr).when(lr.isNull(), lo).otherwise(both))
     helper = ["_pid", "_lrn", "_o_n"] + [f"_{p}_{name}" for name in values for p in ("v", "l", "o")]
     return out.drop(*helper)
 
