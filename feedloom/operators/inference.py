@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 
 import pandas as pd
@@ -243,7 +244,8 @@ def merge_batch_summaries(calls: DataFrame, model: ModelFn, budget: int, caller:
 
     The aspect lists are united. The summaries of a company are packed into
     prompts within ``budget`` and summarised again, in rounds, until one is
-    left. Tokens are those of all calls, and ``failed_calls`` counts the
+    left. Summaries whose merge fails, or of which no two fit into a prompt, are
+    kept as paragraphs of their own, so nothing is lost. Tokens are those of all calls, and ``failed_calls`` counts the
     answers that could not be used. Callers that pay for calls write
     ``calls`` first; later answers are checkpointed, so a recomputed
     partition never calls the model again.
@@ -256,23 +258,27 @@ def merge_batch_summaries(calls: DataFrame, model: ModelFn, budget: int, caller:
     )
     asked = ["company", "batch", "summary", "usable", "prompt_tokens", "completion_tokens"]
     every = answers = parsed.select(asked)
-    single, before = None, None
+    paragraph = F.struct("batch", "pos", F.col("text").alias("summary")).alias("paragraph")
+    kept = []
     while True:
-        left = answers.where("usable")
+        left = answers.where("usable").select("company", "batch", F.lit(0).cast("long").alias("pos"), F.col("summary").alias("text"))
         counts = left.groupBy("company").agg(F.count("*").alias("n"))
-        one = left.join(counts.where("n = 1"), "company", "left_semi").select("company", "summary")
-        single = one if single is None else single.union(one)
+        kept.append(left.join(counts.where("n = 1"), "company", "left_semi").select("company", paragraph))
         several = left.join(counts.where("n > 1"), "company", "left_semi")
-        n = several.count()
-        if not n:
+        if several.isEmpty():
             break
-        if before is not None and n >= before:
-            raise RuntimeError(f"{n} summaries are too long to be merged within {budget} tokens")
-        before = n
-        texts = several.select("company", F.col("batch").alias("item_id"), F.lit(0).alias("created_at"), F.col("summary").alias("text"))
-        again = parse_summary_output(summarize_batches(pack_texts(texts, budget), model, caller), "output")
+        texts = several.select("company", F.col("batch").alias("item_id"), F.lit(0).alias("created_at"), "text")
+        packed = pack_texts(texts, budget).checkpoint()
+        batches = packed.groupBy("company").agg(F.countDistinct("batch").alias("batches")).join(counts, "company")
+        stuck = batches.where("batches >= n")
+        kept.append(several.join(stuck, "company", "left_semi").select("company", paragraph))
+        packed = packed.join(stuck, "company", "left_anti")
+        again = parse_summary_output(summarize_batches(packed, model, caller), "output")
         answers = again.withColumn("usable", F.col("parsed") & (F.col("status") == "ok")).select(asked).checkpoint()
+        kept.append(packed.join(answers.where("not usable"), ["company", "batch"], "left_semi").select("company", paragraph))
         every = every.union(answers)
+    paragraphs = F.array_sort(F.collect_list("paragraph"))["summary"]
+    single = reduce(DataFrame.unionByName, kept).groupBy("company").agg(F.array_join(paragraphs, "\n\n").alias("summary"))
     spent = every.groupBy("company").agg(
         F.sum("prompt_tokens").alias("prompt_tokens"),
         F.sum("completion_tokens").alias("completion_tokens"),

@@ -34,6 +34,19 @@ def test_every_text_is_summarised_within_the_budget(spark):
     }
 
 
+def test_summaries_survive_merges_that_fail(spark):
+    # Made-up answers to batches: 20 good ones of one company, long ones of another, none of a third.
+    answer = lambda text: json.dumps({"summary": text})
+    rows = [("a", k, answer(f"part{k:02}"), "ok") for k in range(20)] + [("b", k, answer(f"long{k} " * 90), "ok") for k in range(2)]
+    columns = "company string, batch int, output string, status string, prompt_tokens int, completion_tokens int"
+    calls = spark.createDataFrame([(*r, 5, 1) for r in [*rows, ("c", 0, None, "error")]], columns)
+    refuse = lambda prompts: [(None, "error", 5, 0) for _ in prompts]
+    found = {r.company: r for r in inference.merge_batch_summaries(calls, refuse, BUDGET).collect()}
+    assert found["a"].summary.split("\n\n") == [f"part{k:02}" for k in range(20)] and found["a"].failed_calls > 0
+    assert sorted(found["b"].summary.split()) == ["long0"] * 90 + ["long1"] * 90
+    assert found["c"].summary is None and found["c"].failed_calls == 1
+
+
 class CountingSummaries:
     """Made up for the test: carries the number of letters read so far, and refuses prompts over the budget."""
 
