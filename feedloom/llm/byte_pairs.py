@@ -18,6 +18,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ MERGED_APART = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
 
-MEMO_PIECES = 300_000
+MEMO_PIECES = 700_000
 MEMO_CHARS = 48
 
 
@@ -167,30 +168,25 @@ def decoder(tokenizer_file: str) -> Callable[[Column | str], Column]:
     return decode
 
 
-def round_trip(tokenizer_file: str) -> Callable[[Column | str], Column]:
-    """A function of a text column giving ``ids`` as ``encoder`` does and the ``text`` that ``decoder`` makes of them."""
-
-    @F.arrow_udf("struct<ids:array<int>,text:string>")
-    def both(texts: pa.Array) -> pa.Array:
-        rules = byte_pairs(tokenizer_file)
-        lists = id_lists(texts, rules)
-        return pa.StructArray.from_arrays([lists, texts_of(lists, rules)], ["ids", "text"])
-
-    return both
+DIGESTS = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per row of ``docs(doc_id, text)``: how many tokens its text has, and digests of ids and decoded text.
+    """Per row of ``docs(doc_id, text)``: how many tokens its text has, and digests of its ids and of the text decoded from them.
 
     Every row counts, repeated ones and null ids too; an empty table gives no rows.
     """
-    ids, text = F.col("tokens.ids"), F.col("tokens.text")
-    return docs.select("doc_id", round_trip(tokenizer_file)("text").alias("tokens")).select(
-        "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(text, 256).alias("decoded_sha256"),
-    )
+
+    @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        rules, rows = byte_pairs(tokenizer_file), []
+        for text in texts:
+            ids = np.frombuffer(rules.encode(text.as_py() or ""), "i4").tolist()
+            listed, decoded = ",".join(map(str, ids)), rules.decode(ids)
+            rows.append((len(ids), sha256(listed.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()))
+        return pa.array([dict(zip(DIGESTS.names, row)) for row in rows], DIGESTS)
+
+    return docs.select("doc_id", digests("text").alias("found")).select("doc_id", "found.*")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
