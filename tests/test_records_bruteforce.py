@@ -190,9 +190,8 @@ def union_rows(scale):
     out = []
     for e, i, c, content, s, src, _ in site_feedback_rows(load(scale, "review_pages")) + appstore_rows(app) + playstore_rows(app):
         out.append((e, src, i, c, content, s, 0))
-    for _, e, src, c, content, s, _ in venue_feedback_rows(vr):
-        # venue feedback names its key review_key, so the union has no item_id for it
-        out.append((e, src, None, c, content, s, 0))
+    for key, e, src, c, content, s, _ in venue_feedback_rows(vr):
+        out.append((e, src, str(key), c, content, s, 0))
     for e, src, i, c, s, content in social_feedback_rows(raw):
         if has_text(content):
             out.append((e, src, i, c, content, s, 1 if src == "submission" else 2))
