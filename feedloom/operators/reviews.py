@@ -167,7 +167,7 @@ def union_feedback(review_pages: DataFrame, app_reviews: DataFrame, venue_review
         site_review_feedback(review_pages),
         appstore_feedback(app_reviews),
         playstore_feedback(app_reviews),
-        venue_review_feedback(venue_reviews).withColumnRenamed("review_key", "item_id"),
+        venue_review_feedback(venue_reviews).withColumn("item_id", F.col("review_key").cast("string")),
         social_feedback(social_raw).where(has_text("content")),
     ]
     cols = ["entity", "source", "item_id", "created_at", "content", "star_rating"]
