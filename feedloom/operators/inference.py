@@ -4,9 +4,6 @@ Spark does the grouping, routing, batching and parsing; the model is a
 picklable callable ``list[str] -> list[(output, status, prompt_tokens,
 completion_tokens)]`` called once per Arrow batch on the executors. Calls
 are paid and not repeatable, so jobs write the call log before reusing it.
-
-:class:`RuleModel` is a deterministic offline stand-in: it lets every job
-run end to end without a provider and says nothing about model quality.
 """
 
 from __future__ import annotations
@@ -24,6 +21,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import combine_title_body, has_text, token_count
 from feedloom.operators.numbering import keyed_running
 from feedloom.operators.social import latest_social
+from feedloom.tables import broadcast_if_small
 
 Answer = tuple  # (output, status, prompt_tokens, completion_tokens)
 ModelFn = Callable[[list], list]
@@ -32,10 +30,7 @@ RELEVANCE_PROMPT = (
     "Does this {kind} about {company} describe using the service and give an opinion of it? "
     "Answer True or False.\n\n{text}"
 )
-HELPFULNESS_PROMPT = (
-    "Would this {kind} about {company} help someone decide whether to use the service? "
-    "Answer True or False.\n\n{text}"
-)
+HELPFULNESS_PROMPT = "Would this review of {company} help others? {text}"
 SUMMARY_PROMPT = (
     "Summarise the feedback about {company} as JSON with keys summary, positive_aspects, "
     "negative_aspects and neutral_aspects.\n\n{texts}"
@@ -48,9 +43,10 @@ KEYWORDS_PROMPT = (
     "List keywords of this summary on three lines labelled Positive:, Neutral: and Negative:, "
     "comma separated, N/A when there are none.\n\n{summary}"
 )
+#: Tokens that a chat message takes beside its text.
+MESSAGE_TOKENS = 8
 CALL_SCHEMA = "output string, status string, prompt_tokens int, completion_tokens int"
 
-_WORD = re.compile(r"[^\W\d_]{4,}")
 # Tokens as counted in the JVM: runs of letters, decimal digits and underscore, or any
 # other single character that is not white space.
 try:
@@ -59,49 +55,6 @@ try:
     _TOKEN = _regex.compile(r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_\s]")
 except ImportError:
     _TOKEN = re.compile(r"[^\W]+|[^\w\s]")
-_POS = {"great", "good", "amazing", "helpful", "fast", "honest", "legit", "worth", "recommend", "cheap"}
-_NEG = {"bad", "terrible", "slow", "scam", "crash", "expensive", "avoid", "never", "bug", "refund"}
-_NEUTRAL = {"price", "support", "payout", "royalty", "release", "playlist", "distribution", "account"}
-
-
-class RuleModel:
-    """Deterministic stand-in for a chat model.
-
-    Labels are True for texts of at least ``min_words`` words; summaries are
-    the first words of the prompt's texts with every aspect found from
-    fixed word lists; keyword answers list the summary's words by those lists.
-    """
-
-    def __init__(self, min_words: int = 8):
-        self.min_words = min_words
-
-    def _answer(self, prompt: str) -> str:
-        head, _, body = prompt.partition("\n\n")
-        if head.startswith("List keywords"):
-            words = [w.lower() for w in _WORD.findall(body)]
-            pos = sorted({w for w in words if w in _POS})
-            neg = sorted({w for w in words if w in _NEG})
-            neu = sorted({w for w in words if w in _NEUTRAL})
-            fmt = lambda xs: ", ".join(xs) if xs else "N/A"
-            return f"Positive: {fmt(pos)}\nNeutral: {fmt(neu)}\nNegative: {fmt(neg)}"
-        if head.startswith("Summarise") or head.startswith("Previous summary"):
-            words = [w.lower() for w in _WORD.findall(body)]
-            first = " ".join(body.strip('[]" \n').split(".")[0].split()[:30])
-            answer = {
-                "summary": first,
-                "positive_aspects": sorted({w for w in words if w in _POS}),
-                "negative_aspects": sorted({w for w in words if w in _NEG}),
-                "neutral_aspects": sorted({w for w in words if w in _NEUTRAL}),
-            }
-            return json.dumps(answer) if head.startswith("Summarise") else first
-        return "True" if len(body.split()) >= self.min_words else "False"
-
-    def __call__(self, prompts: list) -> list:
-        out = []
-        for p in prompts:
-            a = self._answer(p)
-            out.append((a, "ok", len(p.split()), len(a.split())))
-        return out
 
 
 def _call_frames(it: Iterator[pd.DataFrame], model: ModelFn, prompt_col: str) -> Iterator[pd.DataFrame]:
@@ -150,30 +103,82 @@ def social_text() -> F.Column:
     return F.when(sub, combine_title_body("title", "body", "skip_empty")).otherwise(F.col("body"))
 
 
-def label_rows(df: DataFrame, template: str, model: ModelFn, target: str, caller: Caller | None = None) -> DataFrame:
-    """Ask the model one question per row; ``target`` gets the parsed boolean."""
-    prompted = df.withColumn(
-        "_prompt", fill_template(template, kind=F.col("kind"), company=F.col("company"), text=F.col("text"))
+def label_rows(
+    df: DataFrame, template: str, model: ModelFn, target: str, limit: int, caller: Caller | None = None
+) -> DataFrame:
+    """Ask the model one question per row; ``target`` gets the parsed boolean.
+
+    A prompt counts as its tokens and those around a message. One of more than ``limit`` is not sent: its label is NULL
+    and its ``<target>_status`` 'too long'. ``<target>_tokens`` are the tokens sent, NULL without a call.
+    """
+    prompt = fill_template(template, kind=F.col("kind"), company=F.col("company"), text=F.col("text"))
+    tokens = f"{target}_tokens"
+    prompted = df.withColumn("_prompt", prompt).withColumn(tokens, token_count("_prompt") + MESSAGE_TOKENS)
+    called = ask(prompted.where(F.col(tokens) <= limit), "_prompt", model, caller)
+    sent = called.select(
+        *df.columns, parse_label(F.col("output"), F.col("status")).alias(target), F.col("status").alias(f"{target}_status"), tokens
+    )
+    return sent.unionByName(without_call(prompted.where(F.col(tokens) > limit).select(*df.columns), target, None, "too long"))
+
+
+def without_call(df: DataFrame, target: str, label: bool | None, status: str) -> DataFrame:
+    """Rows that get a label, or none, without asking the model."""
+    return df.select(
+        "*",
+        F.lit(label).cast("boolean").alias(target),
+        F.lit(status).alias(f"{target}_status"),
+        F.lit(None).cast("int").alias(f"{target}_tokens"),
     )
-    called = ask(prompted, "_prompt", model, caller)
-    return called.withColumn(target, parse_label(F.col("output"), F.col("status"))).withColumnRenamed(
-        "status", f"{target}_status"
-    ).drop("_prompt", "output", "prompt_tokens", "completion_tokens")
 
 
-def label_relevance(raw: DataFrame, model: ModelFn, template: str = RELEVANCE_PROMPT, caller: Caller | None = None) -> DataFrame:
-    items = latest_social(raw).select("company", "item_id", "kind", social_text().alias("text"))
-    return label_rows(items, template, model, "relevant", caller)
+def social_items(raw: DataFrame) -> DataFrame:
+    """The latest version of every post and comment, with the text that is labelled."""
+    return latest_social(raw).select("company", "item_id", "kind", social_text().alias("text"))
+
+
+def label_relevance(
+    items: DataFrame, model: ModelFn, limit: int, template: str = RELEVANCE_PROMPT, caller: Caller | None = None
+) -> DataFrame:
+    """First pass over ``items(company, item_id, kind, text)``: is it about using the service?"""
+    return label_rows(items, template, model, "relevant", limit, caller)
 
 
 def label_helpfulness(
-    labelled: DataFrame, model: ModelFn, template: str = HELPFULNESS_PROMPT, caller: Caller | None = None
+    labelled: DataFrame, model: ModelFn, limit: int, template: str = HELPFULNESS_PROMPT, caller: Caller | None = None
 ) -> DataFrame:
     """Second pass on relevant items with text; the rest become false without a call."""
     go = F.coalesce(F.col("relevant"), F.lit(False)) & has_text("text")
-    asked = label_rows(labelled.where(go), template, model, "helpful", caller)
-    skipped = labelled.where(~go).withColumn("helpful", F.lit(False)).withColumn("helpful_status", F.lit("skipped"))
-    return asked.unionByName(skipped)
+    asked = label_rows(labelled.where(go), template, model, "helpful", limit, caller)
+    return asked.unionByName(without_call(labelled.where(~go), "helpful", False, "skipped"))
+
+
+def companies_with_both_kinds(items: DataFrame) -> DataFrame:
+    """Companies that have posts as well as comments."""
+    kinds = [F.count_if(F.col("kind") == kind) > 0 for kind in ("submission", "comment")]
+    return items.groupBy("company").agg((kinds[0] & kinds[1]).alias("both")).where("both").select("company")
+
+
+def labelled_selection(labelled: DataFrame, input_cost, output_cost) -> DataFrame:
+    """Twice labelled items with ``selected``, the ``calls`` they took and their ``cost``.
+
+    Selected are helpful items of companies with posts as well as comments. A call costs its tokens and one token of
+    answer at the model's prices for a thousand.
+    """
+    both = broadcast_if_small(companies_with_both_kinds(labelled).withColumn("_both", F.lit(True)))
+    sent = [F.col("relevant_tokens"), F.col("helpful_tokens")]
+    calls = sum(F.when(tokens.isNotNull(), 1).otherwise(0) for tokens in sent)
+    tokens = sum(F.coalesce(tokens, F.lit(0)) for tokens in sent)
+    price = lambda count, cost: count.cast("decimal(12,0)") * F.lit(cost).cast("decimal(18,8)")
+    return labelled.join(both, "company", "left").select(
+        "company",
+        "item_id",
+        "kind",
+        "relevant",
+        "helpful",
+        F.coalesce(F.col("helpful") & F.col("_both"), F.lit(False)).alias("selected"),
+        calls.alias("calls"),
+        ((price(tokens, input_cost) + price(calls, output_cost)) / F.lit(1000).cast("decimal(4,0)")).cast("decimal(18,8)").alias("cost"),
+    )
 
 
 def parse_label_calls(calls: DataFrame) -> DataFrame:
@@ -192,12 +197,7 @@ def parse_label_calls(calls: DataFrame) -> DataFrame:
 def helpful_selection(raw: DataFrame, calls: DataFrame) -> DataFrame:
     """Items labelled relevant and helpful, with text, of companies having posts and comments."""
     items = latest_social(raw)
-    both = (
-        items.groupBy("company")
-        .agg(F.count_if(F.col("kind") == "submission").alias("s"), F.count_if(F.col("kind") == "comment").alias("c"))
-        .where((F.col("s") > 0) & (F.col("c") > 0))
-        .select("company")
-    )
+    both = companies_with_both_kinds(items)
     labels = parse_label_calls(calls).groupBy("item_id").agg(
         F.max(F.when(F.col("stage") == "relevance", F.col("label"))).alias("rel"),
         F.max(F.when(F.col("stage") == "helpfulness", F.col("label"))).alias("help"),

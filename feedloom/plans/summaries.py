@@ -1,7 +1,7 @@
 """Labelling, summarising and reporting queries over feedback and the call log.
 
-Queries that need fresh model answers use :class:`RuleModel` unless a model
-is passed; stored answers come from the ``llm_calls`` log.
+Queries that need fresh answers take the model to ask. All but the rolling summary keep its answers in a call log,
+so that none is paid for twice; earlier answers come from the ``llm_calls`` table.
 """
 
 from __future__ import annotations
@@ -40,17 +40,38 @@ def render_prompts(spark, base, template: str = SUMMARY_TEMPLATE):
     return I.render_prompts(I.helpful_selection(table(spark, base, "social_raw"), calls(spark, base)), template)
 
 
-def label_relevance(spark, base, model=None):
-    return I.label_relevance(table(spark, base, "social_raw"), model or I.RuleModel())
+def label_relevance(spark: SparkSession, base: str, model: I.ModelFn) -> DataFrame:
+    items = persist(spark, I.social_items(table(spark, base, "social_raw")), "label_items")
+    return I.label_relevance(items, model, budget_of(spark, base), caller=CallLog(spark, model, "relevance"))
 
 
-def label_helpfulness(spark, base, model=None):
+def label_helpfulness(spark: SparkSession, base: str, model: I.ModelFn) -> DataFrame:
     """Stage two on stored stage-one labels: relevant items with text are asked again."""
-    items = latest_social(table(spark, base, "social_raw")).select("company", "item_id", "kind", I.social_text().alias("text"))
     rel = I.parse_label_calls(calls(spark, base)).where(F.col("stage") == "relevance").select(
         "item_id", F.col("label").alias("relevant")
     )
-    return I.label_helpfulness(items.join(rel, "item_id", "left"), model or I.RuleModel())
+    items = persist(spark, I.social_items(table(spark, base, "social_raw")).join(rel, "item_id", "left"), "label_items")
+    return I.label_helpfulness(items, model, budget_of(spark, base), caller=CallLog(spark, model, "helpfulness"))
+
+
+def label_twice(spark: SparkSession, social_raw: DataFrame, limit: int, model: I.ModelFn) -> DataFrame:
+    """Both label passes over the latest posts and comments, written before use."""
+    items = persist(spark, I.social_items(social_raw), "label_items")
+    first = I.label_relevance(items, model, limit, caller=CallLog(spark, model, "relevance"))
+    first = persist(spark, first, "labels_relevance")
+    second = I.label_helpfulness(first, model, limit, caller=CallLog(spark, model, "helpfulness"))
+    return persist(spark, second, "labels_helpfulness")
+
+
+def feedback_label_job(spark: SparkSession, base: str, model: I.ModelFn, priced_as: str = PACK_MODEL) -> DataFrame:
+    """Label every post and comment, select the helpful ones, and say what each took.
+
+    No prompt beyond the input limit of ``priced_as`` is sent, and a rerun sends none that has an answer in the log.
+    ``calls`` and ``cost`` are those of a first run without repeated prompts.
+    """
+    spec = model_spec(table(spark, base, "model_specs"), priced_as)
+    labelled = label_twice(spark, table(spark, base, "social_raw"), spec["max_input"], model)
+    return I.labelled_selection(labelled, spec["input_cost"], spec["output_cost"])
 
 
 def budget_of(spark, base, model: str = PACK_MODEL) -> int:
@@ -64,24 +85,24 @@ def review_texts(spark, base) -> DataFrame:
     )
 
 
-def rolling_summary(spark, base, model=None):
-    """Each company's app reviews folded in time order into one carried summary."""
-    return I.rolling_summary(review_texts(spark, base), model or I.RuleModel(), budget_of(spark, base), whole_prompt=True)
+def rolling_summary(spark: SparkSession, base: str, model: I.ModelFn) -> DataFrame:
+    """Each company's app reviews folded in time order into one carried summary; written, so reading it asks nothing again."""
+    folded = I.rolling_summary(review_texts(spark, base), model, budget_of(spark, base), whole_prompt=True)
+    return persist(spark, folded, "rolling_summaries")
 
 
-def summarize_with_aspects(spark, base, model=None):
+def summarize_with_aspects(spark: SparkSession, base: str, model: I.ModelFn) -> DataFrame:
     """Selected feedback packed into budgeted batches, one call per batch, answers merged per company.
 
     The packed texts and the batch answers are written before use: the
     merge reads the answers twice, and a recomputed partition must never
     call the model again.
     """
-    model = model or I.RuleModel()
     sel = I.helpful_selection(table(spark, base, "social_raw"), calls(spark, base))
     budget = budget_of(spark, base)
     packed = persist(spark, I.pack_texts(sel, budget), "summary_packed")
-    batch_calls = persist(spark, I.summarize_batches(packed, model), "summary_batch_calls")
-    return I.merge_batch_summaries(batch_calls, model, budget)
+    batch_calls = persist(spark, I.summarize_batches(packed, model, CallLog(spark, model, "summary")), "summary_batch_calls")
+    return I.merge_batch_summaries(batch_calls, model, budget, CallLog(spark, model, "summary_merge"))
 
 
 def parse_summaries(spark, base):
@@ -96,10 +117,10 @@ def aspect_table(spark, base):
     return Rp.aspect_table(parse_summaries(spark, base))
 
 
-def keywords_from_summaries(spark, base, model=None):
+def keywords_from_summaries(spark: SparkSession, base: str, model: I.ModelFn) -> DataFrame:
     """Ask for keyword lines per parsed summary and split them by label."""
     s = parse_summaries(spark, base).where("parsed").select("call_id", "company", "summary")
-    answered = I.keywords_from_summaries(s, model or I.RuleModel())
+    answered = I.keywords_from_summaries(s, model, caller=CallLog(spark, model, "keywords"))
     return answered.select(
         "call_id", "company", *[Rp.keyword_line(F.col("output"), l).alias(l.lower()) for l in Rp.KEYWORD_LABELS], "status"
     )
@@ -121,17 +142,11 @@ def summarize_feedback(spark: SparkSession, social_raw: DataFrame, app_reviews:
     Stage one and two labels and the batch answers are written before
     reuse, so a lost executor never repeats a call within the run.
     """
-    stage1 = persist(spark, I.label_relevance(social_raw, model, caller=CallLog(spark, model, "relevance")), "labels_relevance")
-    stage2 = persist(spark, I.label_helpfulness(stage1, model, caller=CallLog(spark, model, "helpfulness")), "labels_helpfulness")
-    both = (
-        stage1.groupBy("company")
-        .agg(F.count_if(F.col("kind") == "submission").alias("s"), F.count_if(F.col("kind") == "comment").alias("c"))
-        .where((F.col("s") > 0) & (F.col("c") > 0))
-        .select("company")
-    )
+    labelled = label_twice(spark, social_raw, budget, model)
+    both = I.companies_with_both_kinds(labelled)
     times = latest_social(social_raw).select("company", "item_id", "created_at")
     social = (
-        stage2.where(F.coalesce("helpful", F.lit(False)) & has_text("text"))
+        labelled.where(F.coalesce("helpful", F.lit(False)) & has_text("text"))
         .join(both, "company", "left_semi")
         .join(times, ["company", "item_id"])
         .select("company", "item_id", "created_at", "text")
@@ -145,9 +160,9 @@ def summarize_feedback(spark: SparkSession, social_raw: DataFrame, app_reviews:
     return persist(spark, merged, "summaries")
 
 
-def summarize_feedback_job(spark: SparkSession, base: str, model=None) -> DataFrame:
+def summarize_feedback_job(spark: SparkSession, base: str, model: I.ModelFn) -> DataFrame:
     return summarize_feedback(
-        spark, table(spark, base, "social_raw"), table(spark, base, "app_reviews"), budget_of(spark, base), model or I.RuleModel()
+        spark, table(spark, base, "social_raw"), table(spark, base, "app_reviews"), budget_of(spark, base), model
     )
 
 
