@@ -245,3 +245,26 @@ def upgrade_legacy_reviews(legacy: DataFrame, id_col: str = "_c0", company_col:
             }
         ).alias("metadata"),
     )
+
+
+# The newer layout: columns after its unnamed id column. Metadata is a printed map.
+REVIEW_COLUMNS = ["CompanyName", "ReviewDate", "ReviewContent", "StarRating", "ReviewType", "Metadata"]
+
+
+def stored_reviews(cells: DataFrame) -> DataFrame:
+    """Rows of both stored review layouts, in the feedback layout.
+
+    ``cells`` has ``entity``, the unnamed id column as ``id`` and the columns of both layouts; those of the other layout
+    are NULL. A row belongs to the newer layout if it names its company.
+    """
+    newer = F.col("CompanyName").isNotNull()
+    new = cells.where(newer).select(
+        "entity",
+        F.col("id").alias("item_id"),
+        F.concat(F.replace(F.col("ReviewDate"), F.lit(" "), F.lit("T")), F.lit("Z")).try_cast("timestamp").alias("created_at"),
+        F.col("ReviewContent").alias("content"),
+        F.col("StarRating").try_cast("int").alias("star_rating"),
+        F.col("ReviewType").alias("source"),
+        parse_string_map("Metadata").alias("metadata"),
+    )
+    return new.unionByName(upgrade_legacy_reviews(cells.where(~newer), "id", "entity"))

@@ -15,6 +15,7 @@ from feedloom.operators.entities import seed_companies
 from feedloom.operators.social import latest_social
 from feedloom.plans._io import layout_for_write, persist
 from feedloom.session import work_path
+from feedloom.sources.files import read_csv_layouts
 from feedloom.tables import table
 
 COST_MODEL = "chat-large-128k"
@@ -171,6 +172,12 @@ def export_feedback_csv(spark: SparkSession, base: str) -> DataFrame:
     return back.groupBy("entity").agg(F.count("*").alias("rows_written"))
 
 
+def import_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stored reviews of one CSV file per entity at ``path``, in the older or the newer layout, in the feedback layout."""
+    columns = ["", *R.LEGACY_REVIEW_COLUMNS, *R.REVIEW_COLUMNS]
+    return R.stored_reviews(read_csv_layouts(spark, path, columns).withColumnRenamed("", "id"))
+
+
 def feedback_cost_estimate(spark: SparkSession, base: str, model: str = COST_MODEL, min_helpful: int = MIN_HELPFUL) -> DataFrame:
     """Per seed company: usable social feedback and what summarising it would cost."""
     companies = seed_companies(table(spark, base, "sites")).select("company")

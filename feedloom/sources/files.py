@@ -7,7 +7,9 @@ by column name.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ CSV_READ = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Stands for a cell without text while a file is parsed, to tell it from a quoted empty text.
+NO_CELL = "\u0001"
+
 CELL = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 
 
@@ -54,6 +59,42 @@ def read_entity_csvs(spark: SparkSession, paths: Sequence[str], columns: Sequenc
     return out.select(*[F.col(c) if c in out.columns else F.lit(None).cast("string").alias(c) for c in list(columns) + ["company"]])
 
 
+def csv_headers(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The different headers of the CSV files at ``path``, each with its files.
+
+    A header is a file's first line. As many rows come to the driver as there are files, which it lists anyway.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    found = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+    return [(next(csv.reader([row.header.removeprefix("\ufeff")])), row.files) for row in found]
+
+
+def read_csv_layouts(spark: SparkSession, path: str, columns: Sequence[str], file: str = "entity") -> DataFrame:
+    """CSV files with a header each, whatever its order: ``columns`` by name, as text, and the file's name as ``file``.
+
+    ``columns`` that a file lacks are NULL. An empty cell is NULL and a quoted empty one is an empty text. Files with the
+    same header are read together. Quoted texts may hold line breaks, so a file is read by one task.
+    """
+    options = CSV_READ | {"nullValue": NO_CELL, "emptyValue": ""}
+    name = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))), r"\.csv$", "")
+    tables = []
+    for header, files in csv_headers(spark, path):
+        places = {column: f"c{at}" for at, column in reversed(list(enumerate(header)))}
+        schema = ", ".join(f"c{at} string" for at in range(len(header)))
+        rows = spark.read.schema(schema).options(**options).csv(path).where(F.col("_metadata.file_path").isin(files))
+        cells = [F.col(places[c]) if c in places else F.lit(None).cast("string") for c in columns]
+        tables.append(rows.select(name.alias(file), *[cell.alias(c) for c, cell in zip(columns, cells)]))
+    if not tables:
+        raise ValueError(f"no CSV files at {path!r}")
+    return reduce(DataFrame.unionAll, tables)
+
+
+def read_api_responses(spark: SparkSession, path: str, element: T.StructType) -> DataFrame:
+    """Landed responses, one JSON document a file, as one row per element of their ``data`` arrays, with its position."""
+    return flatten_api_pages(spark.read.text(path, wholetext=True), "value", element)
+
+
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Indented JSON arrays of records, with a declared schema."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)

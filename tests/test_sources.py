@@ -29,6 +29,15 @@ def test_read_entity_csvs_matches_layouts_by_name(spark, tmp_path):
     assert got == [("1", 'said "hi"\nthen left', "5", "bandco"), ("2", "  padded  ", "3", "labelco")]
 
 
+def test_csv_layouts_go_by_their_headers(spark, tmp_path):
+    # made-up files: columns in any order, one missing, empty and missing cells, odd names
+    (tmp_path / "007.csv").write_text(',text,score\n1,"two\n\nlines, ""x""",5\n2,"",\n')
+    (tmp_path / "a b+é.csv").write_text('score,,other\n3,9,x\n')
+    (tmp_path / "c.csv").write_text(',text,score\n')
+    found = files.read_csv_layouts(spark, str(tmp_path), ["", "score", "text"]).collect()
+    assert sorted(map(tuple, found)) == [("007", "1", "5", 'two\n\nlines, "x"'), ("007", "2", None, ""), ("a b+é", "9", "3", None)]
+
+
 def test_read_seeds_needs_the_column(spark, tmp_path):
     (tmp_path / "seeds.csv").write_text("Website\nhttps://a.example/\n https://b.example \n")
     urls = [r.url for r in files.read_seeds(spark, str(tmp_path / "seeds.csv"), "Website").orderBy("seq").collect()]
