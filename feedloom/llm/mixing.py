@@ -90,7 +90,8 @@ def draw_slots(targets: DataFrame, block_words: int, seed: int) -> DataFrame:
     plans = plans.withColumn("all", F.sum("tickets").over(Window.partitionBy()))
     # One source may own a third of all tickets: they are made in chunks that are dealt out evenly.
     chunks = plans.where("tickets > 0").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.expr("(tickets - 1) div 4096"))))
-    spread = chunks.repartition("queue", "chunk")
+    # With a stated number of partitions they aren't put together again for holding few rows.
+    spread = chunks.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "queue", "chunk")
     last = F.least((F.col("chunk") + 1) * 4096, F.col("tickets")) - 1
     tickets = spread.withColumn("ticket", F.explode(F.sequence(F.col("chunk") * 4096, last)))
     at = F.pmod("ticket", "n")

@@ -1,13 +1,14 @@
 """Exact top-k search by inner product over vector approximations.
 
-Every vector has a short approximation: the number of the cell that each
-component falls into. Cells bound the score of a vector from both sides. Per block of
-vectors and of queries, the cells are scanned first; exact vectors are then read in the order
-of their upper bounds until no unread vector can reach the best k.
+Every vector has a short approximation: the number of the cell that each component falls into, one byte each. Cells
+bound the score of a vector from both sides. All cells are scanned first; then exact vectors are read only where the upper
+bound reaches the k-th best lower bound of the query, since no other vector can be among its best k.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,85 +17,101 @@ from pyspark.sql import functions as F
 from feedloom.plans._io import persist
 from feedloom.tables import table
 
-CELLS = 16
-BLOCK_ROWS, BLOCK_QUERIES = 16_384, 2_048
-FOUND = "query long, vec_id long, score long"
-
+CELLS = 256
+BLOCK_ROWS, BLOCK_QUERIES, QUERIES_AT_ONCE = 16_384, 2_048, 128
+BOUNDED = "query long, row long, vec_id long, print long, lower double, upper double"
 
-def search_block(vectors: np.ndarray, edges: np.ndarray, cells: np.ndarray, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int):
-    """For each query the row numbers and scores of its best ``k`` vectors, ties to smaller ids.
 
-    ``edges`` holds each dimension's cell borders, ``cells`` the vectors' cell numbers
-    and ``own`` the row that is the query itself, or -1.
-    """
+def bounds(edges: np.ndarray, cells: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest score that vectors in ``cells`` can have, per query; ``edges`` are each dimension's borders."""
     column = np.arange(cells.shape[1])
-    low, high = edges[column, cells], edges[column, cells + 1]
+    low, high = edges[column, cells].T, edges[column, cells + 1].T - 1
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    upper = up @ high.T + down @ low.T
-    rows = np.flatnonzero(own >= 0)
-    upper[rows, own[rows]] = -np.inf
-    for query, bounds, itself in zip(queries, upper, own):
-        n, read = len(vectors) - (itself >= 0), 4 * k
-        while True:
-            best = np.argpartition(-bounds, read)[: read + 1] if read < n else np.argsort(-bounds)[:n]
-            scores = vectors[best] @ query
-            top = np.lexsort((ids[best], -scores))[:k]
-            # All unread vectors have at most the smallest upper bound that was read.
-            if read >= n or scores[top[-1]] > bounds[best].min():
-                yield best[top], scores[top]
-                break
-            read *= 4
+    return up @ low + down @ high, up @ high + down @ low
+
+
+def candidates(lower: np.ndarray, upper: np.ndarray, prints: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Per query the vectors that may be among its best ``k``; of equal ones, by ``prints``, the first ``k``.
+
+    Vectors come in the order in which ties are broken. Bounds of minus infinity leave a vector out.
+    """
+    for least, most in zip(lower, upper):
+        reach = np.partition(least, -k)[-k] if k < len(least) else -np.inf
+        near = np.flatnonzero((most >= reach) & (most > -np.inf))
+        if len(near) > k:
+            order = np.argsort(prints[near], kind="stable")
+            equal = prints[near][order]
+            place = np.arange(len(near)) - np.searchsorted(equal, equal)
+            near = near[order[place < k]]
+        yield near
 
 
 def top_k(vectors: DataFrame, is_query, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` best rows of ``vectors(vec_id, components)`` per query row.
 
     ``components`` are whole numbers. A row is never its own result, but another row with
-    the same id may be. Vectors without components don't take part; null ids rank last
-    among equal scores. Fewer than ``k`` other rows give fewer results, an empty table none.
+    the same id may be. Vectors without components don't take part; shorter ones count as 0 where longer ones go on. Null
+    ids rank last among equal scores. Fewer than ``k`` other rows give fewer results, an empty table none.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.size("components") > 0).withColumn("row", F.monotonically_increasing_id())
     rows = persist(spark, rows.withColumn("is_query", F.coalesce(is_query, F.lit(False))), "vectors")
-    n, n_queries = rows.agg(F.count("*"), F.coalesce(F.sum(F.col("is_query").cast("long")), F.lit(0))).first()
+    n, n_queries, width = rows.agg(
+        F.count("*"), F.coalesce(F.sum(F.col("is_query").cast("long")), F.lit(0)), F.coalesce(F.max(F.size("components")), F.lit(1))
+    ).first()
+    filled = F.concat("components", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("components")))
+    rows = rows.select("vec_id", "row", "is_query", filled.alias("components"))
     ranges = rows.select(F.posexplode("components").alias("dim", "x")).groupBy("dim").agg(F.min("x"), F.max("x"))
     spans = np.array(sorted(map(tuple, ranges.collect())), "f8").reshape(-1, 3)
-    edges = np.floor(np.linspace(spans[:, 1], spans[:, 2] + 1, CELLS + 1, axis=1))
+    edges = np.ceil(np.linspace(spans[:, 1], spans[:, 2] + 1, CELLS + 1, axis=1))
 
-    def approximate(batches):
+    def approximate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            x = np.stack(batch["components"].to_numpy()).astype("f8")
+            x = np.stack(batch.pop("components").to_numpy()).astype("f8")
             cells = np.stack([np.searchsorted(e, c, "right") - 1 for e, c in zip(edges, x.T)], 1).clip(0, CELLS - 1)
             yield batch.assign(cells=[c.tobytes() for c in cells.astype("u1")])
 
-    schema = "vec_id long, components array<long>, row long, is_query boolean"
-    stored = persist(spark, rows.select("vec_id", "components", "row", "is_query").mapInPandas(approximate, f"{schema}, cells binary"), "vector_cells")
+    printed = rows.select("vec_id", "row", F.xxhash64("components").alias("print"), "components")
+    stored = persist(spark, printed.mapInPandas(approximate, "vec_id long, row long, print long, cells binary"), "vector_cells")
     blocks, query_blocks = -(-n // BLOCK_ROWS) or 1, -(-n_queries // BLOCK_QUERIES) or 1
     spread = F.xxhash64("row")
     block, query_block = F.pmod(spread, F.lit(blocks)), F.pmod(spread, F.lit(query_blocks))
     every = lambda count: F.explode(F.expr(f"sequence(0L, {count - 1}L)"))
-    data = stored.select("vec_id", "row", "components", "cells", block.alias("block"), every(query_blocks).alias("part"))
-    asked = stored.where("is_query").select("row", "components", query_block.alias("part"), every(blocks).alias("block"))
+    data = stored.select("*", block.alias("block"), every(query_blocks).alias("part"))
+    asked = rows.where("is_query").select("row", "components", query_block.alias("part"), every(blocks).alias("block"))
 
-    def search(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    def scan(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        names = [field.split()[0] for field in BOUNDED.split(", ")]
         if found.empty or queries.empty:
-            return pd.DataFrame({"query": [], "vec_id": [], "score": []})
-        exact, questions = (np.stack(t["components"].to_numpy()).astype("f8") for t in (found, queries))
+            return pd.DataFrame({name: [] for name in names})
+        found = found.assign(vec_id=found["vec_id"].astype("Int64")).sort_values(["vec_id", "row"], ignore_index=True)
         cells = np.stack([np.frombuffer(c, "u1") for c in found["cells"]]).astype("i8")
-        places = pd.Series(np.arange(len(found)), found["row"])
-        own = places.reindex(queries["row"]).fillna(-1).to_numpy("i8")
-        ids = found["vec_id"].astype("Int64")
-        order = ids.fillna(np.iinfo("i8").max).to_numpy("i8")
-        out = []
-        for query, (best, scores) in zip(queries["row"], search_block(exact, edges, cells, questions, own, order, k)):
-            out.append(pd.DataFrame({"query": query, "vec_id": ids.iloc[best].array, "score": scores.astype("i8")}))
+        own = pd.Series(np.arange(len(found)), found["row"]).reindex(queries["row"]).fillna(-1).to_numpy("i8")
+        questions, asking, out = np.stack(queries["components"].to_numpy()).astype("f8"), queries["row"].to_numpy(), []
+        for at in range(0, len(questions), QUERIES_AT_ONCE):
+            lower, upper = bounds(edges, cells, questions[at : at + QUERIES_AT_ONCE])
+            itself = own[at : at + QUERIES_AT_ONCE]
+            here = np.flatnonzero(itself >= 0)
+            lower[here, itself[here]] = upper[here, itself[here]] = -np.inf
+            for i, near in enumerate(candidates(lower, upper, found["print"].to_numpy(), k)):
+                kept = found.loc[near, ["row", "vec_id", "print"]]
+                out.append(kept.assign(query=asking[at + i], lower=lower[i, near], upper=upper[i, near])[names])
         return pd.concat(out)
 
-    found = data.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInPandas(search, FOUND)
-    order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
-    best = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    names = stored.where("is_query").select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"))
-    return best.join(names, "query").select("query_id", "rank", "vec_id", "score")
+    near = data.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInPandas(scan, BOUNDED)
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("lower")))
+    reach = F.min(F.when(F.col("place") <= k, F.col("lower"))).over(Window.partitionBy("query"))
+    copies = F.row_number().over(Window.partitionBy("query", "print").orderBy(F.asc_nulls_last("vec_id"), "row"))
+    near = near.withColumn("place", place).withColumn("reach", reach).where("upper >= reach")
+    near = persist(spark, near.withColumn("copy", copies).where(F.col("copy") <= k).select("query", "row"), "vector_candidates")
+    exact = rows.select("row", "vec_id", "components")
+    questions = rows.where("is_query").select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"), F.col("components").alias("asked"))
+    products = F.zip_with("components", "asked", lambda x, y: x * y)
+    scored = near.join(exact, "row").join(questions, "query").select(
+        "query", "query_id", "vec_id", "row", F.aggregate(products, F.lit(0).cast("long"), lambda total, x: total + x).alias("score")
+    )
+    order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"), "row")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

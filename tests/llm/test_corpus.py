@@ -154,6 +154,19 @@ def test_top_k_with_ties(spark):
         assert found.sort_values("rank")["vec_id"].tolist() == best
 
 
+def test_top_k_of_odd_vectors(spark):
+    # Vectors of two lengths, many copies, and more of them than results; then none at all.
+    x = np.zeros((400, 5), "i8")
+    x[:300] = [3, -1, 2, 0, 0]
+    x[300:] = np.random.default_rng(2).integers(-4, 4, (100, 5))
+    rows = spark.createDataFrame([(k, v[:3].tolist() if k < 300 else v.tolist()) for k, v in enumerate(x)], "vec_id long, components array<long>")
+    found = top_k.top_k(rows, F.col("vec_id") % 20 == 0, 5).toPandas()
+    for query in range(0, 400, 20):
+        best = [k for k in np.lexsort((np.arange(400), -(x @ x[query]))) if k != query][:5]
+        assert found[found["query_id"] == query].sort_values("rank")["vec_id"].tolist() == best
+    assert top_k.top_k(rows.limit(0), F.col("vec_id") % 20 == 0, 5).isEmpty()
+
+
 def test_kneser_ney_is_a_distribution():
     codes, counts = np.unique(perplexity.grams("the cat and the hat and the bat " * 5), return_counts=True)
     chances = np.exp(perplexity.kneser_ney(codes, counts)).reshape(-1, perplexity.CLASSES)
