@@ -24,8 +24,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word with a digit or an @ sign.
-TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: A word with a digit or an @ sign, and the groups of digits and capitals that go on with it after single spaces, as in
+#: grouped account numbers and national phone numbers. Four capitals go on only before a group that begins with a digit.
+GROUP = r"\x20(?:[A-Z]{4}\x20)?[0-9][0-9A-Z-]*+(?=[.,;:!?)]*+(?!\S))"
+TOKEN = rf"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:(?<=[0-9A-Z]){GROUP})*+"
 FOUND = "context"
 ORDER = [*PATTERNS, FOUND]
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"

@@ -103,6 +103,16 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     assert [s.kind for s in found.where("document.doc_id = 99").first().spans] == ["context"]
 
 
+def test_grouped_identifiers_are_found_whole(spark):
+    # Made-up identifiers; the last text has ordinary numbers where no identifier stood before.
+    grouped = ["GB29 NWBK 6016 1331 9268 19", "0755 555 9729", "(0755) 555-9729"]
+    texts = [f"write to user{k}@mail.com today and rest" for k in range(30)] + [f"write to {g} today and rest" for g in grouped]
+    rows = spark.createDataFrame(list(enumerate([*texts, "in 2019 1200 people came"])), "doc_id long, text string")
+    found = {r.document.doc_id: r.spans for r in personal_data.find_spans(rows).where("document.doc_id >= 30").collect()}
+    cut = lambda k: [texts[k][s.start : s.end] for s in found[k]]
+    assert [cut(30), cut(31), found[33]] == [[grouped[0]], [grouped[1]], []] and cut(32)[0].endswith("555-9729")
+
+
 def test_mix_meets_targets(spark):
     known, pieces = mixing.mix(made_up(spark), block_words=16)
     taken = known.join(pieces.groupBy("row").agg(F.sum("words").alias("taken")), "row", "left").fillna(0, ["taken"]).toPandas()
