@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedloom.operators.numbering import global_row_number
+
 # CSV cells hold quotes doubled, newlines and padding spaces that must survive.
 CSV_READ = {
     "header": "true",
@@ -32,11 +34,11 @@ CELL = T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))
 
 
 def read_seeds(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """One CSV column of site URLs with its 1-based line position; a missing file is an error."""
+    """One CSV column of site URLs, numbered from 1 in the order of the rows; a missing file is an error."""
     df = spark.read.options(**CSV_READ).csv(path)
     if column not in df.columns:
         raise ValueError(f"seed list {path!r} has no column {column!r}")
-    return df.select(F.col(column).alias("url"), F.monotonically_increasing_id().alias("seq"))
+    return global_row_number(df.select(F.col(column).alias("url"), F.monotonically_increasing_id().alias("_at")), ["_at"], "seq").drop("_at")
 
 
 def read_entity_csvs(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -40,8 +40,8 @@ def test_csv_layouts_go_by_their_headers(spark, tmp_path):
 
 def test_read_seeds_needs_the_column(spark, tmp_path):
     (tmp_path / "seeds.csv").write_text("Website\nhttps://a.example/\n https://b.example \n")
-    urls = [r.url for r in files.read_seeds(spark, str(tmp_path / "seeds.csv"), "Website").orderBy("seq").collect()]
-    assert urls == ["https://a.example/", " https://b.example "]
+    found = files.read_seeds(spark, str(tmp_path / "seeds.csv"), "Website").orderBy("seq").collect()
+    assert [tuple(r) for r in found] == [("https://a.example/", 1), (" https://b.example ", 2)]
     with pytest.raises(ValueError):
         files.read_seeds(spark, str(tmp_path / "seeds.csv"), "url")
 
