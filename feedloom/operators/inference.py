@@ -181,19 +181,39 @@ def labelled_selection(labelled: DataFrame, input_cost, output_cost) -> DataFram
     )
 
 
-def parse_label_calls(calls: DataFrame) -> DataFrame:
-    """Per (item_id, stage) the latest label call, parsed to a boolean."""
+def parse_label_calls(calls: DataFrame, by: tuple[str, ...] = ("item_id", "stage")) -> DataFrame:
+    """The latest label call for each value of ``by``, parsed to a boolean."""
     lab = calls.where(F.col("stage").isin("relevance", "helpfulness") & F.col("item_id").isNotNull())
-    best = lab.groupBy("item_id", "stage").agg(F.max_by(F.struct("call_id", "status", "output"), "call_id").alias("c"))
+    best = lab.groupBy(*by).agg(F.max_by(F.struct("call_id", "status", "output"), "call_id").alias("c"))
     return best.select(
-        "item_id",
-        "stage",
+        *by,
         F.col("c.call_id").alias("call_id"),
         parse_label(F.col("c.output"), F.col("c.status")).alias("label"),
         F.col("c.status").alias("status"),
     )
 
 
+def compare_label_models(calls: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per stage and two models that labelled the same items: how well they agree, and what each took for them.
+
+    ``costs`` has ``call_id`` and ``cost``. ``kappa`` is the agreement beyond that of chance, NULL where chance alone gives all.
+    Items are paired with themselves by id, so there are as many rows as an item has models, squared.
+    """
+    labels = parse_label_calls(calls, ("item_id", "stage", "model")).where("label is not null").join(costs.select("call_id", "cost"), "call_id")
+    labels = labels.select("item_id", "stage", "model", F.col("label").cast("int").alias("label"), F.coalesce("cost", F.lit(0)).alias("cost"))
+    one, other = (labels.withColumnsRenamed({c: f"{c}_{side}" for c in ("model", "label", "cost")}) for side in "ab")
+    sums = one.join(other, ["item_id", "stage"]).where("model_a < model_b").groupBy("stage", "model_a", "model_b").agg(
+        F.count("*").alias("n_items"),
+        F.avg((F.col("label_a") == F.col("label_b")).cast("int")).alias("agreement"),
+        F.avg("label_a").alias("a"),
+        F.avg("label_b").alias("b"),
+        *[F.sum(cost).cast("decimal(18,8)").alias(cost) for cost in ("cost_a", "cost_b")],
+    )
+    chance = F.expr("a * b + (1 - a) * (1 - b)")
+    kappa = F.when(chance < 1, (F.col("agreement") - chance) / (1 - chance))
+    return sums.select("stage", "model_a", "model_b", "n_items", "agreement", kappa.alias("kappa"), "cost_a", "cost_b")
+
+
 def helpful_selection(raw: DataFrame, calls: DataFrame) -> DataFrame:
     """Items labelled relevant and helpful, with text, of companies having posts and comments."""
     items = latest_social(raw)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.text import has_text
 from feedloom.operators import inference as I
 from feedloom.operators import report as Rp
-from feedloom.operators.budget import distinct_reviews, model_spec
+from feedloom.operators.budget import call_costs, distinct_reviews, model_spec
 from feedloom.operators.entities import seed_companies
 from feedloom.operators.social import latest_social
 from feedloom.plans._io import persist
@@ -32,6 +32,11 @@ def parse_label_calls(spark: SparkSession, base: str) -> DataFrame:
     return I.parse_label_calls(calls(spark, base))
 
 
+def label_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Where two models labelled the same items, whether the cheaper one would do."""
+    return I.compare_label_models(calls(spark, base), call_costs(calls(spark, base), table(spark, base, "model_specs")))
+
+
 def helpful_selection(spark, base):
     return I.helpful_selection(table(spark, base, "social_raw"), calls(spark, base)).drop("created_at")
 

@@ -4,6 +4,7 @@ import json
 from decimal import Decimal
 
 from feedloom.operators import inference
+from feedloom.operators.report import multi_source_report
 from feedloom.plans import summaries
 
 LONG = "word " * 60
@@ -59,3 +60,27 @@ def test_budget_is_checked_before_calls_and_no_answered_call_repeats(spark, tmp_
     assert run()[0] == found
     again = (tmp_path / "asked").read_text().splitlines()[len(asked):]
     assert len(again) == 1 and "broken" in again[0]
+
+
+def test_agreement_of_two_models(spark):
+    # Made-up answers: m and n agree on 3 of 4 items; an earlier answer, a failed one and a lone item don't count.
+    answers = {"m": ["True", "True", "False", "False", "error", "True"], "n": ["True", "True", "False", "True", "True"]}
+    rows = [(m, f"i{k}", "ok" if a != "error" else a, a) for m, given in answers.items() for k, a in enumerate(given)]
+    rows = [(k, *r) for k, r in enumerate([("m", "i0", "ok", "False"), *rows])]
+    calls = spark.createDataFrame(rows, "call_id long, model string, item_id string, status string, output string").selectExpr("*", "'relevance' stage")
+    costs = calls.selectExpr("call_id", "if(item_id = 'i1', null, cast(0.5 as decimal(18,8))) cost")
+    found = inference.compare_label_models(calls, costs).collect()
+    assert [tuple(r) for r in found] == [("relevance", "m", "n", 4, 0.75, 0.5, Decimal("1.5"), Decimal("1.5"))]
+
+
+def test_report_of_several_sources(spark):
+    sites = spark.createDataFrame([(2, "https://b.com"), (1, "https://a.com")], "seq int, url string")
+    # Made-up summaries: the later of two posts summaries counts, and one that could not be read doesn't.
+    rows = [(1, "a", "posts", "old", True), (2, "a", "posts", "new", True), (3, "a", "comments", "bad", False), (4, "a", "site_reviews", "fine", True)]
+    summaries_ = spark.createDataFrame(rows, "call_id long, company string, source string, summary string, parsed boolean").selectExpr(
+        "*", "array('fast') positive_keywords", "array() :: array<string> neutral_keywords", "array('dear', 'slow') negative_keywords"
+    )
+    a, b = (r.section for r in multi_source_report(sites, summaries_).orderBy("position").collect())
+    posts, comments, reviews = a.split("### ")[1:]
+    assert a.startswith("## a\n") and "> new" in posts and "old" not in a and "| fast |  | dear |\n|  |  | slow |" in posts
+    assert "bad" not in comments and "> fine" in reviews and b.count(comments.split("\n\n", 1)[1].strip()) == 3
