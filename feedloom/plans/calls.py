@@ -9,6 +9,8 @@ under the shared checkpoint folder and outlasts the run.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,24 @@ from pyspark.sql import functions as F
 from feedloom.operators.inference import ModelFn, call_model
 from feedloom.session import checkpoint_root
 
+#: Prompts that a task holds and passes to the model at a time. A prompt may be as long as a model's input limit, so
+#: with Spark's usual 10,000 rows a batch they would fill the memory of the Python workers.
+CALL_ROWS = 100
 ANSWER = ["output", "status", "prompt_tokens", "completion_tokens"]
 
 
+@contextmanager
+def rows_per_batch(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While it is open, Spark passes at most ``rows`` rows at a time to functions on Arrow batches."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(rows, int(before)) if int(before) > 0 else rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class CallLog:
     """Answers prompts through ``model``, reusing successful answers kept at ``path``.
 
@@ -48,7 +65,8 @@ class CallLog:
         if log is not None:
             prompts = prompts.join(log.where(F.col("status") == "ok").select("_call_key"), "_call_key", "left_anti")
         fresh = call_model(prompts, "_prompt", self.model).select("_call_key", *ANSWER)
-        fresh.write.mode("append").parquet(self.path)
+        with rows_per_batch(self.spark, CALL_ROWS):
+            fresh.write.mode("append").parquet(self.path)
         # Per prompt, a successful answer wins over a failed one; among equals the greatest.
         best = self.spark.read.parquet(self.path).groupBy("_call_key").agg(
             F.max_by(F.struct(*ANSWER), F.struct((F.col("status") == "ok").alias("ok"), *ANSWER)).alias("_a")

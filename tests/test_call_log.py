@@ -1,6 +1,8 @@
 """The call log sends each distinct prompt once and nothing again on a rerun, except failures."""
 
-from feedloom.plans.calls import CallLog
+from pyspark.sql import functions as F
+
+from feedloom.plans.calls import CALL_ROWS, CallLog
 
 
 class EchoModel:
@@ -23,3 +25,12 @@ def test_each_prompt_once_and_not_again(spark, tmp_path):
     assert again == first
     # only the failed prompt is sent again
     assert spark.read.parquet(log.path).count() == 4
+
+
+def test_model_gets_few_prompts_at_a_time(spark, tmp_path):
+    size = lambda prompts: [("", "ok", len(prompts), 0) for _ in prompts]
+    prompts = spark.range(0, 1_000, 1, 1).select(F.concat(F.lit("made-up prompt "), "id").alias("prompt"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    answers = CallLog(spark, size, "size", str(tmp_path / "log"))(prompts.coalesce(1), "prompt").collect()
+    assert len(answers) == 1_000 and max(r.prompt_tokens for r in answers) <= CALL_ROWS
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
