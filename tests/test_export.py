@@ -36,3 +36,13 @@ def test_rewrite_replaces_only_entities_present(spark, tmp_path):
     assert sorted(r.item_id for r in after.collect()) == ["1", "2", "4"]
     meta = after.where(F.col("item_id") == "1").first().metadata
     assert meta == '{"AuthorName":"x"}'
+
+
+def test_read_back_by_the_names_of_the_columns(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    rows = spark.createDataFrame([("band-a", "1", "x"), ("007", "2", None)], "entity string, item_id string, content string")
+    feedback.write_feedback_csv(rows.withColumn("source", F.lit("appstore")), path)
+    columns = ["item_id", "content", "source", "entity"]
+    named, found = feedback.read_feedback_csv(spark, path, columns), feedback.read_feedback_csv(spark, path)
+    assert named.columns == found.columns == columns
+    assert sorted(named.collect(), key=str) == sorted(found.collect(), key=str)
