@@ -152,3 +152,12 @@ def test_next_page_is_nearest_first(spark):
     marks = spark.createDataFrame([("co", "co", instant(3 * 3_600))], "company string, term string, bookmark timestamp")
     pages = [[(r.rank, r.item_id) for r in S.next_page(archive, marks, *way).orderBy("rank").collect()] for way in (("newest", 2), ("oldest", 5))]
     assert pages == [[(1, "i4"), (2, "i6")], [(1, "i2"), (2, "i0")]]
+
+
+def test_phrases_are_only_looked_up(spark):
+    docs = spark.createDataFrame([("1", "Use CD  baby or cdbaby"), ("2", "a baby")], "item_id string, text string")
+    terms = spark.createDataFrame([("cd-baby", "cd baby"), ("cd-baby", "cdbaby"), ("x", "a b")], "company string, term string")
+    found = E.match_mentions(docs, terms)
+    assert sorted(map(tuple, found.collect())) == [("1", "cd-baby", "cd baby"), ("1", "cd-baby", "cdbaby")]
+    # The plan must not split every phrase into words again: with millions of phrases that takes longer than finding them.
+    assert "regexp_extract_all(phrase" not in found._jdf.queryExecution().optimizedPlan().toString()
