@@ -161,3 +161,8 @@ def test_phrases_are_only_looked_up(spark):
     assert sorted(map(tuple, found.collect())) == [("1", "cd-baby", "cd baby"), ("1", "cd-baby", "cdbaby")]
     # The plan must not split every phrase into words again: with millions of phrases that takes longer than finding them.
     assert "regexp_extract_all(phrase" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_mentions_of_the_posts_are_only_looked_up(spark):
+    plan = entities.mention_matches(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all(phrase" not in plan
