@@ -1,122 +1,44 @@
-"""Quality rules for whole texts: counts of words, symbols and repeats, and bands of n-gram perplexity.
+"""Quality rules for whole texts: counts of words, symbols and repeats, and bands of word perplexity.
 
-The language models are modified Kneser-Ney models of character 4-grams, one per language, counted by
-Spark over all documents. Characters fall into 32 classes, so a model has at most 2**20 n-grams
-whatever the corpus; it is kept as a sorted array of n-gram codes with their log
-probabilities. Too predictable texts (repeats, templates) lie below a language's
-band and noise lies above it.
+The language model is a modified Kneser-Ney model of word pairs, counted over all documents. A word belongs to the
+language of its text, so every language has its own pairs. Too predictable texts (templates)
+lie below a language's band; noise and words in random order lie above it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.words import WordMemo, word_hashes
+from feedloom.llm.word_pairs import encode_words, log_perplexities, pack, steps
+from feedloom.llm.words import MIX, WordMemo, word_hashes
 from feedloom.plans._io import persist
-from feedloom.tables import table
+from feedloom.tables import broadcast_if_small, table
 
-ORDER, CLASSES = 4, 32
-GRAMS = CLASSES**ORDER
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
-#: A band begins this many interquartile ranges of log perplexity below the lower quartile and ends at so many
-#: times the median perplexity, which a text in two languages still meets.
-REACH, MOST_TIMES = 4.0, 3.0
-SCORED = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "lang string, log_perplexity double"
+EDGES = ".,;:!?\"'()[]"
+#: Letters of scripts without spaces between words; each is a word of the language model.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: Texts are counted in blocks of about so many characters, which bounds a task's memory.
+BLOCK_CHARS = 24_000_000
+#: A band begins this many interquartile ranges of log perplexity below the lower quartile, but at most at a perplexity
+#: of ``SURE``, which copies of ordinary texts exceed. It ends at so many times the upper quartile of the perplexity.
+REACH, SURE, MOST_TIMES = 4.0, 2.0, 2.5
+COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+BLOCK = (
+    "block long, words binary, tokens binary, n_tokens array<long>, lang array<string>, "
+    + ", ".join(f"{c} array<long>" for c in COUNTS)
 )
 
 
-def _classes() -> np.ndarray:
-    """The class of every code point below 65,536: blank, a to z, digits, stops, symbols, two of other letters."""
-    point = np.arange(65_536)
-    out = np.where(point < 128, 29, 30 + point % 2)
-    out[: ord(" ") + 1] = 0
-    for first in "aA":
-        out[ord(first) : ord(first) + 26] = np.arange(1, 27)
-    out[ord("0") : ord("9") + 1] = 27
-    out[[ord(c) for c in ".,;:!?'\"()-"]] = 28
-    return out.astype("u4")
-
-
-CLASS_OF = _classes()
-
-
-def grams(text: str) -> np.ndarray:
-    """Codes of the n-grams that end in each character of ``text``, blanks before it."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-    classes = np.concatenate([np.zeros(ORDER - 1, "u4"), CLASS_OF[np.minimum(points, 65_535)]])
-    code = np.zeros(len(points), "u4")
-    for k in range(ORDER):
-        code = code * np.uint32(CLASSES) + classes[k : k + len(points)]
-    return code
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``lang, gram, n`` over all texts; each task sums its own counts first."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str | None, np.ndarray] = {}
-        for batch in batches:
-            for lang, texts in batch.groupby("lang", dropna=False)["text"]:
-                total = totals.setdefault(None if pd.isna(lang) else lang, np.zeros(GRAMS, "i8"))
-                for at in range(0, len(texts), 500):
-                    codes = np.concatenate([grams(t) for t in texts.iloc[at : at + 500]])
-                    total += np.bincount(codes, minlength=GRAMS)
-            if len(totals) > 16:
-                yield from _counted(totals)
-                totals.clear()
-        yield from _counted(totals)
-
-    found = docs.where(F.length("text") > 0).select("lang", "text").mapInPandas(run, "lang string, gram int, n long")
-    return found.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-def _counted(totals: dict[str | None, np.ndarray]) -> Iterator[pd.DataFrame]:
-    for lang, total in totals.items():
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"lang": pd.Series([lang] * len(seen), dtype=object), "gram": seen, "n": total[seen]})
-
-
-def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log probability of every n-gram's last character after the others, from the counts of the n-grams seen."""
-    levels = [np.zeros(GRAMS)]
-    levels[0][codes] = counts
-    # Below the top order a sequence counts once for each different character before it.
-    for order in range(ORDER - 1, 0, -1):
-        levels.append((levels[-1].reshape(CLASSES, CLASSES**order) > 0).sum(0).astype("f8"))
-    p = np.full(1, 1 / CLASSES)
-    for order, c in enumerate(reversed(levels)):
-        n = [np.count_nonzero(c == k) for k in range(1, 5)]
-        y = n[0] / max(1, n[0] + 2 * n[1])
-        cuts = [min(k, max(0.1, k - (k + 1) * y * n[k] / max(1, n[k - 1]))) for k in (1, 2, 3)]
-        cut = np.select([c == 0, c == 1, c == 2], [0, *cuts[:2]], cuts[2])
-        c, cut = c.reshape(-1, CLASSES), cut.reshape(-1, CLASSES)
-        total = c.sum(1, keepdims=True)
-        lower = p.reshape(-1, CLASSES) if order else np.full((1, CLASSES), 1 / CLASSES)
-        lower = np.tile(lower, (len(c) // len(lower), 1))
-        seen = total > 0
-        p = np.where(seen, (c - cut + cut.sum(1, keepdims=True) * lower) / np.where(seen, total, 1), lower).ravel()
-    return np.log(p)
-
-
-def train(docs: DataFrame) -> dict[str | None, tuple[np.ndarray, np.ndarray]]:
-    """Per language the sorted codes of the n-grams seen and their log probabilities."""
-    counted = count_grams(docs).toPandas()
-    models = {}
-    for lang, rows in counted.groupby("lang", dropna=False):
-        codes = np.sort(rows["gram"].to_numpy())
-        chances = kneser_ney(rows["gram"].to_numpy(), rows["n"].to_numpy())
-        models[None if pd.isna(lang) else lang] = codes.astype("u4"), chances[codes].astype("f4")
-    return models
-
-
 def repeated_words(found: list[bytes], hashes: WordMemo) -> int:
     """Words that lie in a window of three words which occurs more than once in the text."""
     n = len(found) - 2
@@ -140,36 +62,53 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def score(docs: DataFrame, models: dict[str | None, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Counts and log perplexity of every text (null without characters)."""
+def plain_hash(word: bytes) -> int:
+    """The hash of a word without case and stops."""
+    text = word.decode().lower()
+    return xxhash.xxh3_64_intdigest((text.strip(EDGES) or text).encode())
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, tables = word_hashes(), {}
+
+def read_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of texts with the counts of each text and its words, numbered for the language model."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, plain, languages = word_hashes(), WordMemo(plain_hash), word_hashes()
+        number, chars, rows, words = TaskContext.get().partitionId() << 32, 0, [], []
         for batch in batches:
-            rows = []
-            for doc_id, text, lang in zip(batch["doc_id"], batch["text"], batch["lang"]):
-                text, lang = text or "", None if pd.isna(lang) else lang
-                if lang not in tables:
-                    codes, chances = models.get(lang, (np.empty(0, "u4"), np.empty(0, "f4")))
-                    tables[lang] = np.zeros(GRAMS, "f4")
-                    tables[lang][codes] = chances
-                found = text.encode().split()
-                rows.append(
-                    (
-                        doc_id,
-                        len(found),
-                        len(text) - sum(map(text.count, BLANKS)),
-                        sum(map(text.count, SYMBOLS)),
-                        duplicate_lines(text),
-                        repeated_words(found, hashes),
-                        lang,
-                        -float(tables[lang][grams(text)].mean(dtype="f8")) if text else None,
-                    )
+            for doc_id, text, lang in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "lang"))):
+                text = text or ""
+                found = spaced = text.encode().split()
+                if not text.isascii() and UNSPACED.search(text):
+                    spaced = UNSPACED.sub(r" \g<0> ", text).encode().split()
+                language = np.uint64(languages[b"" if lang is None else b"=" + lang.encode()])
+                # The hash 0 stands for the beginning of the text.
+                of_text = np.zeros(len(spaced) + 1, "u8")
+                of_text[1:] = np.fromiter(map(plain.__getitem__, spaced), "u8", len(spaced))
+                words.append((of_text ^ language) * MIX)
+                counts = (
+                    len(found),
+                    len(text) - sum(map(text.count, BLANKS)),
+                    sum(map(text.count, SYMBOLS)),
+                    duplicate_lines(text),
+                    repeated_words(found, hashes),
                 )
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                rows.append((len(spaced), lang, doc_id, *counts))
+                chars += len(text) + 100
+                if chars > BLOCK_CHARS:
+                    yield block(number, rows, words)
+                    number, chars, rows, words = number + 1, 0, [], []
+        if rows:
+            yield block(number, rows, words)
+
+    def block(number: int, rows: list[tuple], words: list[np.ndarray]) -> pa.RecordBatch:
+        vocabulary, tokens = encode_words(np.concatenate(words))
+        kinds = [pa.int64(), pa.string(), *[pa.int64()] * len(COUNTS)]
+        lists = [pa.array([column], pa.list_(kind)) for column, kind in zip(zip(*rows), kinds)]
+        values = [pa.array([number]), pa.array([pack(steps(vocabulary))]), pa.array([pack(tokens)]), *lists]
+        return pa.RecordBatch.from_arrays(values, names)
 
-    names = [field.split()[0] for field in SCORED.split(", ")]
-    return docs.select("doc_id", "text", "lang").mapInPandas(run, SCORED)
+    names = [field.split()[0] for field in BLOCK.split(", ")]
+    return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(run, BLOCK)
 
 
 def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: int = 50) -> DataFrame:
@@ -177,19 +116,22 @@ def apply_quality_rules(docs: DataFrame, least_words: int = 50, most_repeated: i
 
     A text fails the base rules with fewer than ``least_words`` words or more than ``most_repeated``
     in 100 of them in repeated windows; null and empty texts do. Other texts are kept if their perplexity lies in the
-    band of their language, drawn from the quartiles of all its texts that pass the base rules. Rows
-    without a language have a model and a band of their own.
+    band of their language, drawn from the quartiles of its different texts that pass the base rules. Rows
+    without a language have word pairs and a band of their own.
     """
-    scored = persist(docs.sparkSession, score(docs, train(docs)), "quality_scores")
+    blocks = persist(docs.sparkSession, read_blocks(docs), "quality_blocks")
+    scored = persist(docs.sparkSession, log_perplexities(blocks, [*COUNTS, "lang"]), "quality_scores")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed).withColumn("band", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")))
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
-    bands = scored.where("not base_failed").groupBy("band").agg(quartiles.alias("q"))
-    low = F.col("q")[0] - (F.col("q")[2] - F.col("q")[0]) * REACH
+    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
+    # Copies of a text have the same perplexity and count once, or a large group of them would be the measure of all others.
+    different = scored.where("not base_failed").select("band", F.round("log_perplexity", 9).alias("log_perplexity")).distinct()
+    bands = different.groupBy("band").agg(quartiles.alias("q"))
+    low = F.least(F.col("q")[0] - (F.col("q")[1] - F.col("q")[0]) * REACH, F.lit(float(np.log(SURE))))
     bands = bands.select("band", low.alias("low"), (F.col("q")[1] + float(np.log(MOST_TIMES))).alias("high"))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(False))
-    return scored.join(bands, "band", "left").select(
-        *[f.split()[0] for f in SCORED.split(", ")[:6]],
+    return scored.join(broadcast_if_small(persist(docs.sparkSession, bands, "quality_bands")), "band", "left").select(
+        *COUNTS,
         "base_failed",
         (~F.col("base_failed") & inside).alias("kept"),
         F.exp("log_perplexity").alias("perplexity"),

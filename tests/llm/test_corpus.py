@@ -4,6 +4,7 @@ import io
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedloom.llm import language, mixing, near_duplicates, packing, perplexity, personal_data
-from feedloom.llm import quality_classifier, token_frames, tokens, top_k, toxicity
+from feedloom.llm import quality_classifier, token_frames, tokens, top_k, toxicity, word_pairs
 from feedloom.llm.components import components
+from feedloom.plans._io import persist
 from feedloom.session import work_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string"
@@ -178,9 +180,63 @@ def test_top_k_of_odd_vectors(spark):
 
 
 def test_kneser_ney_is_a_distribution():
-    codes, counts = np.unique(perplexity.grams("the cat and the hat and the bat " * 5), return_counts=True)
-    chances = np.exp(perplexity.kneser_ney(codes, counts)).reshape(-1, perplexity.CLASSES)
-    assert np.allclose(chances.sum(1), 1)
+    rng = np.random.default_rng(5)
+    counts = np.where(rng.random((40, 40)) < 0.3, rng.integers(1, 9, (40, 40)), 0)
+    counts[7], counts[:, 9] = 0, 0  # one word is never followed, another never follows
+    before = np.array([(counts == 1).sum(1), (counts == 2).sum(1), (counts > 2).sum(1), counts.sum(1)])
+    after = (counts > 0).sum(0)
+    tallies = [np.bincount(np.minimum(c, 5).ravel(), minlength=6) for c in (counts, after)]
+    chances = [word_pairs.kneser_ney(row, np.repeat(before[:, [k]], 40, 1), after, *tallies) for k, row in enumerate(counts)]
+    assert np.allclose(np.sum(chances, 1), 1) and np.min(chances) > 0
+
+
+def test_word_pairs_are_counted_over_all_blocks(spark, monkeypatch):
+    """The chances from many small blocks are those of all texts counted at once."""
+    texts = ["a b a b c", "b c a", "", "a b", None, "c c a b"] * 3 + ["new words"]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = []
+    for chars in (1, 10**6):
+        monkeypatch.setattr(perplexity, "BLOCK_CHARS", chars)
+        blocks = persist(spark, perplexity.read_blocks(docs.coalesce(1)), "blocks")
+        found.append({r.doc_id: r.log_perplexity for r in word_pairs.log_perplexities(blocks, ["doc_id"]).collect()})
+    assert found[0].keys() == set(range(len(texts))) and found[0][2] is None
+    seen = [["^", *t.split()] for t in texts if t]
+    texts_with = Counter(pair for t in seen for pair in set(zip(t, t[1:])))
+    words = sorted({w for t in seen for w in t})
+    counts = np.array([[max(0, texts_with[v, w] - 1) for w in words] for v in words])
+    before = np.array([(counts == 1).sum(1), (counts == 2).sum(1), (counts > 2).sum(1), counts.sum(1)])
+    after = (counts > 0).sum(0)
+    pairs = np.array([n - 1 for n in texts_with.values()])
+    tallies = [np.bincount(np.minimum(c, 5), minlength=6) for c in (pairs, after)]
+    for k, text in enumerate(texts):
+        if text:
+            at = [words.index(w) for w in ["^", *text.split()]]
+            chances = word_pairs.kneser_ney(counts[at[:-1], at[1:]], before[:, at[:-1]], after[at[1:]], *tallies)
+            assert np.allclose([found[0][k], found[1][k]], -np.log(chances).mean())
+
+
+@pytest.mark.parametrize("letters", ["abcdefghij", "\u0430\u0431\u0432\u0433\u0434\u0435\u0436\u0437", "".join(map(chr, range(0x4E00, 0x5200)))])
+def test_noise_and_shuffled_words_leave_the_band(spark, letters):
+    # Made-up language: each word is followed by one of four others. Ideographs stand without spaces.
+    rng = random.Random(8)
+    joint = "" if letters[0] > "\u3000" else " "
+    words = list(letters) if not joint else ["".join(rng.choices(letters, k=6)) for _ in range(1_000)]
+    after = {w: rng.sample(words, 4) for w in words}
+
+    def text(n=600):
+        out = [rng.choice(words)]
+        while len(out) < n:
+            out.append(rng.choice(after[out[-1]]))
+        return out
+
+    spaced = lambda found: joint.join(found) if joint else " ".join("".join(found[k : k + 9]) for k in range(0, len(found), 9))
+    texts = [text() for _ in range(150)]
+    shuffled = [rng.sample(t, len(t)) for t in (text() for _ in range(5))]
+    noise = ["".join(rng.choices(letters, k=7)) + " " for _ in range(300)]
+    rows = [*map(spaced, texts), *map(spaced, shuffled), "".join(noise)]
+    docs = spark.createDataFrame([(k, t, "xx") for k, t in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in perplexity.apply_quality_rules(docs).where("kept").collect()}
+    assert kept == set(range(150))
 
 
 def test_quality_rules(spark):
