@@ -80,6 +80,11 @@ def test_packing_places_every_token_once(spark):
     assert (pieces["start"] == 0).sum() == docs.count()
 
 
+def test_packing_shuffles_no_token_ids(spark):
+    pieces = packing.pack_documents(made_up(spark), work_path(spark, "pack"), vocabulary("byte_bpe_50k.json"), 1, 128)
+    assert "Exchange" not in pieces._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packed_sequences_hold_the_tokens_of_their_texts(spark):
     texts = ["one text", "another text of the same document", "word " * 3_000]
     docs = spark.createDataFrame([(1, texts[0], "s"), (1, texts[1], "s"), (2, texts[2], "s")], "doc_id long, text string, source string")
