@@ -166,3 +166,20 @@ def test_phrases_are_only_looked_up(spark):
 def test_mentions_of_the_posts_are_only_looked_up(spark):
     plan = entities.mention_matches(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert "regexp_extract_all(phrase" not in plan
+
+
+def test_texts_are_searched_only_to_split_them(spark):
+    """Patterns take most of the time: none may look for rare letters in every text, and none split a text again to filter it."""
+    plan = entities.mention_matches(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(key") == 2  # the words, and the words with what follows them
+    assert "rlike" not in plan.lower()
+
+
+def test_terms_are_found_by_any_of_their_words(spark):
+    names = ["the sound-hive", "sound-hive", "hive", "hive a b", "b hive.c", "hive hive"]
+    terms = spark.createDataFrame([(n, n) for n in names], "company string, term string")
+    texts = ["The \n SOUND-hive", "sound hive", "hive  A\tb hive.c", "b hive", "sound--hive", "hive hive hive", "hives a b", "sound-hive", "sound-hive"]
+    docs = spark.createDataFrame([(min(i, 7), t) for i, t in enumerate(texts)], "item_id int, text string")
+    want = [(0, "the sound-hive"), (0, "sound-hive"), (2, "hive a b"), (2, "b hive.c"), (5, "hive hive")] + 2 * [(7, "sound-hive")]
+    want += [(i, "hive") for i in (0, 1, 2, 3, 4, 5, 7, 7)]
+    assert sorted((r.item_id, r.term) for r in E.match_mentions(docs, terms).collect()) == sorted(want)
